@@ -25,7 +25,8 @@ def data_dir() -> str:
 def spark():
     session = build_session(
         "fareway-tests", master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="fareway-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
