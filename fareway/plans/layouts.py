@@ -145,12 +145,3 @@ PICKUP_LOCATIONS_IN_RANGE_SQL = """
 SELECT DISTINCT PULocationID FROM green_trips
 WHERE CAST(lpep_pickup_datetime AS DATE) BETWEEN DATE '2022-06-01' AND DATE '2022-06-30'
 """
-
-TRIP_SCHEMA_DESCRIBE_SQL = """
-SELECT CAST(column_index AS INTEGER) AS position, name AS column_name,
-       CASE type WHEN 'INT64' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
-                 WHEN 'BYTE_ARRAY' THEN 'string' ELSE 'timestamp_ntz' END AS data_type,
-       true AS nullable
-FROM (SELECT name, type, row_number() OVER () - 1 AS column_index
-      FROM parquet_schema((SELECT 'x')))
-"""

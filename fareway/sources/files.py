@@ -23,6 +23,8 @@ from fareway.session import path_exists
 NTZ_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 NTZ_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DIGITS_PATTERN = r"^[0-9]+$"
+# Spark's CSV writer trims spaces around values unless told not to; text is kept exactly.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 # --- Parquet -----------------------------------------------------------------
@@ -53,19 +55,20 @@ def preview(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Header CSV with no index column; zone-less timestamps keep every microsecond."""
-    (df.write.mode(mode).option("header", "true")
+    (df.write.mode(mode).option("header", "true").options(**KEEP_SPACES)
      .option("timestampNTZFormat", NTZ_WRITE_FORMAT).csv(path))
 
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Header CSV read with a declared schema; malformed values fail the read."""
-    return (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST")
+    return (spark.read.schema(schema).option("header", "true").options(**KEEP_SPACES)
+            .option("mode", "FAILFAST")
             .option("timestampNTZFormat", NTZ_TEXT_FORMAT).csv(path))
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column read as text; empty text is NULL."""
-    return spark.read.option("header", "true").csv(path)
+    return spark.read.option("header", "true").options(**KEEP_SPACES).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +81,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     previous = spark.conf.get("spark.sql.timestampType", None)
     spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
     try:
-        df = (spark.read.option("header", "true").option("inferSchema", "true")
+        df = (spark.read.option("header", "true").options(**KEEP_SPACES).option("inferSchema", "true")
               .option("preferDate", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
               .csv(path))
         # Inference runs here, while the setting holds; the schema is fixed from now on.
@@ -88,7 +91,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             spark.conf.unset("spark.sql.timestampType")
         else:
             spark.conf.set("spark.sql.timestampType", previous)
-    return (spark.read.schema(schema).option("header", "true")
+    return (spark.read.schema(schema).option("header", "true").options(**KEEP_SPACES)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
 
 
