@@ -1,9 +1,9 @@
 """Catalog tables and layouts: external, managed, partitioned and clustered; schema metadata.
 
 Layouts are written with Spark's writers. A layout partitioned on a column
-is first range-partitioned on that column and its cluster key, so one busy
-partition value (a day, a zone) is split over several tasks instead of
-landing in one, and each task writes only a few partition folders; rows are
+is first range-partitioned on that column, its cluster key and a row hash,
+so one busy partition value (a day, a zone) is split over several tasks
+instead of landing in one, and each task writes only a few partition folders; rows are
 then sorted within each task, so every file is stored in cluster order.
 """
 
@@ -56,7 +56,11 @@ def write_clustered(df: DataFrame, name: str, partition_col: str, cluster_col: s
     combined with ``PARTITIONED BY``.
     """
     spark = df.sparkSession
-    laid_out = (df.repartitionByRange(F.col(partition_col), F.col(cluster_col))
+    # A hash of the whole row breaks ties among equal (partition, cluster) keys,
+    # so even one pair holding a large share of the rows is spread over several
+    # tasks. It is deterministic, so a retried task sends every row where it went.
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    laid_out = (df.repartitionByRange(F.col(partition_col), F.col(cluster_col), tie)
                 .sortWithinPartitions(partition_col, cluster_col))
     writer = laid_out.write.mode("overwrite").partitionBy(partition_col)
     if path:

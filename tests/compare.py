@@ -80,7 +80,7 @@ def assert_matches(df, root: str, sql: str, ordered: bool = False, places: int =
         assert normalise(got, places) == normalise(expected, places)
         return got
     got_t = df.toArrow()
-    exp_t = con.execute(sql).to_arrow_table()
+    exp_t = con.sql(sql).to_arrow_table()
     assert got_t.num_rows == exp_t.num_rows, (got_t.num_rows, exp_t.num_rows)
     assert bag_difference(got_t, exp_t, places) == (0, 0)
     return got_t
