@@ -20,6 +20,18 @@ from fareway.session import checkpoint_root
 _PART = "__slice"
 _POS = "__pos"
 _OFFSET = "__offset"
+_TIE = "__tie"
+
+
+def _with_tie(df: DataFrame) -> DataFrame:
+    """Add a per-row id that breaks ties between rows equal in every order column.
+
+    With it as the last range key, a value shared by a large share of the
+    rows (NULL, a busy second, repeated rows) is cut over several slices
+    instead of filling one. The id depends only on the input split and the
+    row's place in it, so a rerun task assigns every row as before.
+    """
+    return df.withColumn(_TIE, F.monotonically_increasing_id())
 
 
 def _slices(df: DataFrame, num_slices: int | None) -> int:
@@ -45,8 +57,9 @@ def row_index(df: DataFrame, order: Sequence[Column], index_col: str = "index",
     ``F.col("ts").asc_nulls_first()``.
     """
     checkpoint_root(df.sparkSession)
-    ordered = (df.repartitionByRange(_slices(df, num_slices), *order)
-               .sortWithinPartitions(*order)
+    keys = [*order, F.col(_TIE)]
+    ordered = (_with_tie(df).repartitionByRange(_slices(df, num_slices), *keys)
+               .sortWithinPartitions(*keys)
                .withColumn(_PART, F.spark_partition_id())
                # The low 33 bits of monotonically_increasing_id count rows within a partition.
                .withColumn(_POS, F.monotonically_increasing_id()
@@ -68,11 +81,12 @@ def running_total(df: DataFrame, order: Sequence[Column], order_cols: Sequence[s
     The sum keeps the type of ``value``, so a decimal total stays exact.
     """
     checkpoint_root(df.sparkSession)
-    sliced = (df.repartitionByRange(_slices(df, num_slices), *order)
+    sliced = (_with_tie(df).repartitionByRange(_slices(df, num_slices), *order, F.col(_TIE))
               .withColumn(_PART, F.spark_partition_id()))
     frozen = sliced.checkpoint(eager=True)
     offsets = _slice_offsets(frozen, F.sum(value))
-    within = Window.partitionBy(_PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    within = (Window.partitionBy(_PART).orderBy(*order_cols, _TIE)
+              .rowsBetween(Window.unboundedPreceding, 0))
     offset = F.col(_OFFSET).cast(df.schema[value].dataType)
     return (frozen.join(F.broadcast(offsets), _PART)
             .withColumn(out_col, offset + F.sum(value).over(within))
