@@ -163,6 +163,31 @@ def clean_batch(batch: DataFrame, pickup: str, accepted_vendors=(1, 2)) -> tuple
     return cleaned, refused
 
 
+def loaded_schema(spark: SparkSession, schema: StructType,
+                  pickup: str = "lpep_pickup_datetime") -> StructType:
+    """Columns an incremental load writes for input files of ``schema``; runs no job."""
+    feed = GREEN if pickup == GREEN.pickup else Feed("trips", pickup, pickup)
+    empty = spark.createDataFrame([], schema)
+    return clean_trips(empty, feed).withColumns({"year": file_year("source_file"),
+                                                 "month": file_month("source_file")}).schema
+
+
+def read_loaded(spark: SparkSession, target: str, schema: StructType,
+                pickup: str = "lpep_pickup_datetime") -> DataFrame:
+    """Every row an incremental load has written to ``target``.
+
+    When no file has been loaded yet (none arrived, or every one was
+    refused) the result is empty, with the columns a load writes.
+    """
+    columns = loaded_schema(spark, schema, pickup)
+    try:
+        return spark.read.parquet(target).select(*columns.fieldNames())
+    except Exception as exc:  # nothing written there yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], columns)
+
+
 def incremental_ingest(spark: SparkSession, source: str, schema: StructType, target: str,
                        checkpoint: str, report: str, pickup: str = "lpep_pickup_datetime",
                        max_files_per_trigger: int = 1) -> Load:
