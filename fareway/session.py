@@ -75,10 +75,12 @@ def local_path(path: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on a local or any Hadoop filesystem.
 
-    Remote paths are probed by listing them with the binary-file source,
-    which reads no file contents.
+    Only an explicit ``file:`` path is checked on the driver's own disk. Any
+    other path, one without a scheme included, resolves against the
+    session's default filesystem (HDFS on many clusters), so it is probed by
+    listing it with the binary-file source, which reads no file contents.
     """
-    if path.startswith("file:") or "://" not in path:
+    if path.startswith("file:"):
         return os.path.exists(local_path(path))
     try:
         spark.read.format("binaryFile").load(path).select("path").limit(0).collect()

@@ -140,3 +140,16 @@ def test_user_tables_leave_out_system_namespaces(spark, root_small):
     listed = lay.run_list_user_tables(spark, root_small).collect()
     assert any(r.table_name == "green_trips_external" for r in listed)
     assert all((r.namespace or "") not in catalog.SYSTEM_NAMESPACES for r in listed)
+
+
+def test_path_exists_with_and_without_a_scheme(spark, root_tiny, workdir):
+    from fareway.session import path_exists
+    folder = os.path.join(workdir, "written")
+    spark.range(3).write.parquet(folder)
+    one_file = next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert path_exists(spark, folder)
+    assert path_exists(spark, one_file)
+    assert path_exists(spark, "file:" + folder)
+    assert path_exists(spark, tables.table_path(root_tiny, tables.GREEN))
+    assert not path_exists(spark, os.path.join(workdir, "absent"))
+    assert not path_exists(spark, "file:" + os.path.join(workdir, "absent"))
