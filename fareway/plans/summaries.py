@@ -1,6 +1,7 @@
-"""Summaries over whole feeds: borough revenue shares, vendor months, base dispatches.
+"""Summaries over whole feeds: borough revenue shares, vendor months, base dispatches,
+monthly revenue per pickup zone and service.
 
-All three are grouped counts and exact sums, so their partial aggregates
+All four are grouped counts and exact sums, so their partial aggregates
 combine map-side before the shuffle: a borough, vendor or dispatching base
 that holds a large share of all rows reaches the shuffle as one row per
 task, never as its raw rows. The only windows run over already-aggregated
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from fareway.functions.money import exact_sum
 from fareway.functions.timestamps import parse_exact_timestamp
+from fareway.operators.joins import attach_lookup
 from fareway.operators.quality import all_positive
 from fareway.plans.monthly import POSITIVE_COLUMNS
-from fareway.plans.trip_reports import PICKUP, daily_borough_revenue
+from fareway.plans.trip_reports import PICKUP, daily_borough_revenue, metered_trips_union
 from fareway.sources import tables
 
 
@@ -130,3 +132,60 @@ SELECT upper(trim(dispatching_base_num)) AS dispatching_base_num,
        CAST(count(*) AS BIGINT) AS dispatches
 FROM fhv_trips GROUP BY 1, 2
 """
+
+
+# --- monthly revenue per pickup zone and service --------------------------------
+
+def monthly_zone_revenue(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, exact fares, tips and totals, and mean load and distance per zone, month and service.
+
+    Both metered feeds are grouped by service (``green`` or ``yellow``),
+    pickup zone code and the first day of the pickup's month. Every trip
+    counts: a pickup with no timestamp or a code missing from the zone
+    lookup forms its own group, and the lookup adds NULL borough and zone
+    names there. The lookup is joined after the aggregation, so it meets
+    one row per group instead of one per trip.
+    """
+    trips = metered_trips_union(green, yellow)
+    grouped = (trips.groupBy(F.col("feed").alias("service_type"),
+                             F.trunc("pickup_datetime", "month").alias("revenue_month"),
+                             "PULocationID")
+               .agg(F.count(F.lit(1)).alias("trips"),
+                    exact_sum("fare_amount").alias("fare_amount"),
+                    exact_sum("tip_amount").alias("tip_amount"),
+                    exact_sum("total_amount").alias("total_amount"),
+                    F.avg("passenger_count").alias("avg_passenger_count"),
+                    F.avg("trip_distance").alias("avg_trip_distance")))
+    named = attach_lookup(grouped, zones, "PULocationID", "LocationID", ["Borough", "Zone"])
+    return named.select("service_type", "revenue_month", "PULocationID", "Borough", "Zone",
+                        "trips", "fare_amount", "tip_amount", "total_amount",
+                        "avg_passenger_count", "avg_trip_distance")
+
+
+def run_monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_zone_revenue(tables.green_trips(spark, root), tables.yellow_trips(spark, root),
+                                tables.taxi_zones(spark, root))
+
+
+MONTHLY_ZONE_REVENUE_SQL = """
+WITH trips AS (
+  SELECT 'green' AS service_type, lpep_pickup_datetime AS pickup_datetime, PULocationID,
+         passenger_count, trip_distance, fare_amount, tip_amount, total_amount
+  FROM green_trips
+  UNION ALL
+  SELECT 'yellow', tpep_pickup_datetime, PULocationID,
+         passenger_count, trip_distance, fare_amount, tip_amount, total_amount
+  FROM yellow_trips
+), grouped AS (
+  SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+         PULocationID, CAST(count(*) AS BIGINT) AS trips,
+         CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS fare_amount,
+         CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS tip_amount,
+         CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_amount,
+         avg(passenger_count) AS avg_passenger_count, avg(trip_distance) AS avg_trip_distance
+  FROM trips GROUP BY 1, 2, 3
+)
+SELECT g.service_type, g.revenue_month, g.PULocationID, z.Borough, z.Zone, g.trips,
+       g.fare_amount, g.tip_amount, g.total_amount, g.avg_passenger_count, g.avg_trip_distance
+FROM grouped g LEFT JOIN taxi_zones z ON g.PULocationID = z.LocationID
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("run_zone_revenue_share", "ZONE_REVENUE_SHARE_SQL"),
     ("run_vendor_monthly_summary", "VENDOR_MONTHLY_SUMMARY_SQL"),
     ("run_fhv_base_daily_counts", "FHV_BASE_DAILY_COUNTS_SQL"),
+    ("run_monthly_zone_revenue", "MONTHLY_ZONE_REVENUE_SQL"),
 ]
 
 
@@ -64,3 +65,52 @@ def test_vendor_summary_keeps_unknown_vendors(spark, root_odd):
                    "AND trip_distance > 0 AND NOT isnan(trip_distance)").count())
     assert summary.agg(F.sum("trips")).first()[0] == kept
     assert summary.where(F.col("VendorID").isNull()).count() > 0
+
+
+def test_zone_revenue_counts_every_metered_trip_once(spark, root_odd):
+    green, yellow = tables.green_trips(spark, root_odd), tables.yellow_trips(spark, root_odd)
+    out = s.monthly_zone_revenue(green, yellow, tables.taxi_zones(spark, root_odd))
+    totals = out.groupBy("service_type").agg(F.sum("trips").alias("trips"))
+    got = {r.service_type: r.trips for r in totals.collect()}
+    assert got == {"green": green.count(), "yellow": yellow.count()}
+    keys = ["service_type", "revenue_month", "PULocationID"]
+    assert out.count() == out.select(*keys).distinct().count()
+
+
+def test_zone_revenue_on_hand_built_rows(spark):
+    zones = spark.createDataFrame([(1, "EWR", "Newark Airport"), (2, "Queens", "Jamaica Bay")],
+                                  "LocationID int, Borough string, Zone string")
+    cols = ("pickup timestamp_ntz, dropoff timestamp_ntz, PULocationID bigint, "
+            "DOLocationID bigint, passenger_count double, trip_distance double, "
+            "fare_amount double, tip_amount double, total_amount double, payment_type {pt}, "
+            "source_file string")
+
+    def feed(prefix, pt, rows):
+        schema = cols.format(pt=pt).replace("pickup ", f"{prefix}_pickup_datetime ") \
+                                   .replace("dropoff ", f"{prefix}_dropoff_datetime ")
+        return spark.createDataFrame(rows, schema)
+
+    import datetime as dt
+    t = dt.datetime
+    green = feed("lpep", "double", [
+        (t(2022, 1, 3, 8), t(2022, 1, 3, 9), 1, 2, 1.0, 2.0, 10.10, 1.0, 12.20, 1.0, "g"),
+        (t(2022, 1, 3, 8), t(2022, 1, 3, 9), 1, 2, 1.0, 2.0, 10.10, 1.0, 12.20, 1.0, "g"),
+        (t(2022, 1, 31, 23), t(2022, 2, 1, 0), 1, 2, 3.0, 4.0, 0.20, None, 0.30, 1.0, "g"),
+        (t(2022, 2, 1, 0), t(2022, 2, 1, 1), 1, 2, None, 1.0, 5.0, 0.0, 5.0, 2.0, "g"),
+        (None, None, 99, 2, 1.0, 1.0, 1.0, 0.0, 1.0, 2.0, "g"),
+    ])
+    yellow = feed("tpep", "bigint", [
+        (t(2022, 1, 5, 8), t(2022, 1, 5, 9), 2, 1, 2.0, 3.0, 7.0, 2.5, 9.5, 1, "y"),
+    ])
+    out = {(r.service_type, r.revenue_month, r.PULocationID): r
+           for r in s.monthly_zone_revenue(green, yellow, zones).collect()}
+    jan = out[("green", dt.date(2022, 1, 1), 1)]
+    assert (jan.trips, str(jan.fare_amount), str(jan.tip_amount), str(jan.total_amount)) == \
+        (3, "20.40", "2.00", "24.70")
+    assert jan.Zone == "Newark Airport" and abs(jan.avg_passenger_count - 5 / 3) < 1e-12
+    feb = out[("green", dt.date(2022, 2, 1), 1)]
+    assert feb.trips == 1 and feb.avg_passenger_count is None
+    nowhere = out[("green", None, 99)]
+    assert nowhere.trips == 1 and nowhere.Borough is None and nowhere.Zone is None
+    assert out[("yellow", dt.date(2022, 1, 1), 2)].Borough == "Queens"
+    assert len(out) == 4
