@@ -1,7 +1,7 @@
 """Summaries over whole feeds: borough revenue shares, vendor months, base dispatches,
-monthly revenue per pickup zone and service.
+monthly revenue per pickup zone and service, and demand by weekday and hour.
 
-All four are grouped counts and exact sums, so their partial aggregates
+All five are grouped counts and sums, so their partial aggregates
 combine map-side before the shuffle: a borough, vendor or dispatching base
 that holds a large share of all rows reaches the shuffle as one row per
 task, never as its raw rows. The only windows run over already-aggregated
@@ -189,3 +189,55 @@ SELECT g.service_type, g.revenue_month, g.PULocationID, z.Borough, z.Zone, g.tri
        g.fare_amount, g.tip_amount, g.total_amount, g.avg_passenger_count, g.avg_trip_distance
 FROM grouped g LEFT JOIN taxi_zones z ON g.PULocationID = z.LocationID
 """
+
+
+# --- demand by weekday and hour ------------------------------------------------
+
+def hourly_demand_profile(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean speed per service, pickup weekday and pickup hour.
+
+    ``pickup_weekday`` runs from 1 (Monday) to 7 (Sunday), ``pickup_hour``
+    from 0 to 23; a trip without a pickup time forms its own NULL group, so
+    every trip is counted. ``mean_speed_mph`` is total distance over total
+    hours of the timed trips: those with a known distance whose drop-off
+    comes after the pickup. It is NULL where a group has none. Seconds are
+    summed as whole numbers, so only the distance sum depends on row order.
+    """
+    trips = metered_trips_union(green, yellow)
+    seconds = F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    timed = (seconds > 0) & F.col("trip_distance").isNotNull()
+    grouped = (trips.groupBy(F.col("feed").alias("service_type"),
+                             (F.weekday("pickup_datetime") + 1).alias("pickup_weekday"),
+                             F.hour("pickup_datetime").alias("pickup_hour"))
+               .agg(F.count(F.lit(1)).alias("trips"),
+                    F.avg("fare_amount").alias("mean_fare"),
+                    F.sum(F.when(timed, F.col("trip_distance"))).alias("__distance"),
+                    F.sum(F.when(timed, seconds)).alias("__seconds")))
+    speed = F.col("__distance") / (F.col("__seconds").cast("double") / F.lit(3600.0))
+    return grouped.select("service_type", "pickup_weekday", "pickup_hour", "trips", "mean_fare",
+                          speed.alias("mean_speed_mph"))
+
+
+def run_hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_demand_profile(tables.green_trips(spark, root), tables.yellow_trips(spark, root))
+
+
+HOURLY_DEMAND_PROFILE_SQL = """
+WITH trips AS (
+  SELECT 'green' AS service_type, lpep_pickup_datetime AS p, lpep_dropoff_datetime AS d,
+         trip_distance, fare_amount
+  FROM green_trips
+  UNION ALL
+  SELECT 'yellow', tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount
+  FROM yellow_trips
+), timed AS (
+  SELECT *, CAST(epoch(d) - epoch(p) AS BIGINT) AS secs FROM trips
+)
+SELECT service_type, CAST(isodow(p) AS INTEGER) AS pickup_weekday,
+       CAST(hour(p) AS INTEGER) AS pickup_hour, CAST(count(*) AS BIGINT) AS trips,
+       avg(fare_amount) AS mean_fare,
+       sum(CASE WHEN secs > 0 AND trip_distance IS NOT NULL THEN trip_distance END)
+         / (CAST(sum(CASE WHEN secs > 0 AND trip_distance IS NOT NULL THEN secs END) AS DOUBLE)
+            / 3600.0) AS mean_speed_mph
+FROM timed GROUP BY 1, 2, 3
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("run_vendor_monthly_summary", "VENDOR_MONTHLY_SUMMARY_SQL"),
     ("run_fhv_base_daily_counts", "FHV_BASE_DAILY_COUNTS_SQL"),
     ("run_monthly_zone_revenue", "MONTHLY_ZONE_REVENUE_SQL"),
+    ("run_hourly_demand_profile", "HOURLY_DEMAND_PROFILE_SQL"),
 ]
 
 
@@ -114,3 +115,33 @@ def test_zone_revenue_on_hand_built_rows(spark):
     assert nowhere.trips == 1 and nowhere.Borough is None and nowhere.Zone is None
     assert out[("yellow", dt.date(2022, 1, 1), 2)].Borough == "Queens"
     assert len(out) == 4
+
+
+def test_demand_profile_on_hand_built_rows(spark):
+    import datetime as dt
+    t = dt.datetime
+    schema = ("lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+              "PULocationID bigint, DOLocationID bigint, passenger_count double, "
+              "trip_distance double, fare_amount double, tip_amount double, "
+              "total_amount double, payment_type double, source_file string")
+    # 2024-01-01 is a Monday; 2024-01-07 a Sunday.
+    green = spark.createDataFrame([
+        (t(2024, 1, 1, 8, 0), t(2024, 1, 1, 8, 30), 1, 2, 1.0, 10.0, 20.0, 0.0, 20.0, 1.0, "g"),
+        (t(2024, 1, 1, 8, 59), t(2024, 1, 1, 9, 29), 1, 2, 1.0, 5.0, 10.0, 0.0, 10.0, 1.0, "g"),
+        (t(2024, 1, 1, 8, 10), t(2024, 1, 1, 8, 10), 1, 2, 1.0, 3.0, None, 0.0, 3.0, 1.0, "g"),
+        (t(2024, 1, 1, 8, 20), None, 1, 2, 1.0, 3.0, 3.0, 0.0, 3.0, 1.0, "g"),
+        (t(2024, 1, 7, 23, 5), t(2024, 1, 7, 23, 20), 1, 2, 1.0, None, 6.0, 0.0, 6.0, 1.0, "g"),
+        (None, None, 1, 2, 1.0, 1.0, 1.0, 0.0, 1.0, 1.0, "g"),
+    ], schema)
+    yellow_schema = schema.replace("lpep", "tpep").replace("payment_type double",
+                                                           "payment_type bigint")
+    yellow = spark.createDataFrame([], yellow_schema)
+    out = {(r.service_type, r.pickup_weekday, r.pickup_hour): r
+           for r in s.hourly_demand_profile(green, yellow).collect()}
+    monday8 = out[("green", 1, 8)]
+    assert monday8.trips == 4 and monday8.mean_fare == 11.0
+    assert monday8.mean_speed_mph == 15.0
+    sunday = out[("green", 7, 23)]
+    assert sunday.trips == 1 and sunday.mean_speed_mph is None
+    assert out[("green", None, None)].trips == 1
+    assert len(out) == 3
