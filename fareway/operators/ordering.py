@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareway.session import checkpoint_root
+from fareway.session import checkpoint_root, task_count
 
 _PART = "__slice"
 _POS = "__pos"
@@ -35,18 +35,8 @@ def _with_tie(df: DataFrame) -> DataFrame:
 
 
 def _slices(df: DataFrame, num_slices: int | None) -> int:
-    """Slices to cut the ordered table into: as asked, else grown with the input.
-
-    By default there are at least as many slices as the input has splits
-    (each at most ``spark.sql.files.maxPartitionBytes`` of a file scan), and
-    no fewer than the shuffle partitions, so a slice stays near one input
-    split's size however large the table grows. Counting the splits plans
-    the input but runs no job.
-    """
-    if num_slices:
-        return num_slices
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    """Slices to cut the ordered table into: as asked, else :func:`task_count`."""
+    return num_slices or task_count(df)
 
 
 def _slice_offsets(sized: DataFrame, measure: Column) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -89,3 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
+
+
+def task_count(df: DataFrame) -> int:
+    """Tasks to spread ``df`` over when it is range-partitioned for a sort or a layout.
+
+    At least the session's shuffle partitions, and at least as many as the
+    input has splits (each at most ``spark.sql.files.maxPartitionBytes`` of
+    a file scan), so a task's share stays near one split however large the
+    table grows. Counting the splits plans the input but runs no job.
+    """
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, df.rdd.getNumPartitions())

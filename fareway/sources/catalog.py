@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from fareway.session import task_count
+
 SYSTEM_NAMESPACES = ("global_temp", "information_schema", "sys")
 
 
@@ -60,7 +62,7 @@ def write_clustered(df: DataFrame, name: str, partition_col: str, cluster_col: s
     # so even one pair holding a large share of the rows is spread over several
     # tasks. It is deterministic, so a retried task sends every row where it went.
     tie = F.xxhash64(*[F.col(c) for c in df.columns])
-    laid_out = (df.repartitionByRange(F.col(partition_col), F.col(cluster_col), tie)
+    laid_out = (df.repartitionByRange(task_count(df), F.col(partition_col), F.col(cluster_col), tie)
                 .sortWithinPartitions(partition_col, cluster_col))
     writer = laid_out.write.mode("overwrite").partitionBy(partition_col)
     if path:
