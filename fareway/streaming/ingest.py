@@ -42,7 +42,7 @@ class Load:
     """What one run of a load did: its batches, and files it refused."""
 
     batches: list[BatchMetric] = field(default_factory=list)
-    rejected_files: list[str] = field(default_factory=list)
+    rejected_files: list[str | None] = field(default_factory=list)
     rejected_rows: int = 0
 
 
@@ -146,17 +146,23 @@ def count_rows(spark: SparkSession, path: str) -> int:
 
 # --- incremental monthly load with per-file validation ----------------------
 
-def clean_batch(batch: DataFrame, pickup: str, accepted_vendors=(1, 2)) -> tuple[DataFrame, list[str]]:
+def clean_batch(batch: DataFrame, pickup: str,
+                accepted_vendors=(1, 2)) -> tuple[DataFrame, list[str | None]]:
     """Cleaned rows of the files in a batch that pass validation, and the files that do not.
 
     Validation is per file: a file with a kept row whose vendor is not
     accepted is refused whole. One small aggregation names those files.
     """
     kept = all_positive(("passenger_count", "trip_distance"))
-    bad = (batch.where(kept & not_accepted("VendorID", accepted_vendors))
-           .select("source_file").distinct().collect())
-    refused = sorted(r.source_file for r in bad)
-    good = batch.where(~F.col("source_file").isin(*refused)) if refused else batch
+    bad = {r.source_file for r in (batch.where(kept & not_accepted("VendorID", accepted_vendors))
+                                   .select("source_file").distinct().collect())}
+    named = sorted(f for f in bad if f is not None)
+    # Rows without a file name form one group of their own; it is refused as a whole too.
+    refused = named + ([None] if None in bad else [])
+    keep = ~F.coalesce(F.col("source_file").isin(*named), F.lit(False)) if named else F.lit(True)
+    if None in bad:
+        keep = keep & F.col("source_file").isNotNull()
+    good = batch.where(keep) if bad else batch
     feed = GREEN if pickup == GREEN.pickup else Feed("trips", pickup, pickup)
     cleaned = clean_trips(good, feed).withColumns({"year": file_year("source_file"),
                                                    "month": file_month("source_file")})
@@ -211,8 +217,8 @@ def incremental_ingest(spark: SparkSession, source: str, schema: StructType, tar
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     load.batches = _run(writer, spark)
     try:
-        load.rejected_files = sorted(r.source_file for r in
-                                     spark.read.parquet(report).select("source_file").distinct().collect())
+        found = {r.source_file for r in spark.read.parquet(report).select("source_file").distinct().collect()}
+        load.rejected_files = sorted(f for f in found if f is not None) + ([None] if None in found else [])
     except Exception as exc:  # no batch ran
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise

@@ -41,3 +41,24 @@ def test_read_loaded_before_any_run(spark, root_tiny, workdir):
     loaded = ingest.read_loaded(spark, os.path.join(workdir, "never-written"), green.schema)
     assert loaded.columns == LOADED_COLUMNS
     assert dict(loaded.dtypes)["year"] == "int" and loaded.count() == 0
+
+
+def test_rows_without_a_file_name_are_checked_as_their_own_group(spark, root_tiny):
+    green = tables.green_trips(spark, root_tiny)
+    files = sorted(r.source_file for r in green.select("source_file").distinct().collect())
+    first, second = files[0], files[1]
+    # Made-up changes: one file gets a NULL vendor on every row, and a copy of the
+    # other file's rows loses its file name and gets vendor 9.
+    batch = (green.where(F.col("source_file").isin(first, second))
+             .withColumn("VendorID", F.when(F.col("source_file") == first, F.lit(None))
+                         .otherwise(F.col("VendorID")).cast("bigint")))
+    nameless = (green.where(F.col("source_file") == second)
+                .withColumn("source_file", F.lit(None).cast("string"))
+                .withColumn("VendorID", F.lit(9).cast("bigint")))
+    cleaned, refused = ingest.clean_batch(batch.unionByName(nameless), "lpep_pickup_datetime")
+    assert refused == [first, None]
+    kept_files = {r.source_file for r in cleaned.select("source_file").distinct().collect()}
+    assert kept_files == {second}
+    expected = (green.where((F.col("source_file") == second) & (F.col("passenger_count") > 0)
+                            & (F.col("trip_distance") > 0)).count())
+    assert cleaned.count() == expected
