@@ -67,6 +67,15 @@ def run_trip_table_columns(spark: SparkSession, root: str) -> DataFrame:
     return catalog.table_columns(spark, "green_trips", "PULocationID")
 
 
+# The catalog entry of green_trips.PULocationID; DuckDB's BIGINT is Spark's bigint.
+TRIP_TABLE_COLUMNS_SQL = """
+SELECT table_name, column_name, lower(data_type) AS data_type, is_nullable = 'YES' AS nullable,
+       CAST(ordinal_position AS INTEGER) AS position
+FROM information_schema.columns
+WHERE table_name = 'green_trips' AND lower(column_name) = lower('PULocationID')
+"""
+
+
 def run_trip_schema_describe(spark: SparkSession, root: str) -> DataFrame:
     return catalog.describe_schema(tables.green_trips(spark, root))
 

@@ -24,6 +24,7 @@ CASES = [
     (lay.run_pickup_location_counts, lay.PICKUP_LOCATION_COUNTS_SQL),
     (lay.run_pickup_locations_in_range, lay.PICKUP_LOCATIONS_IN_RANGE_SQL),
     (lay.run_pickup_locations_in_range_plain, lay.PICKUP_LOCATIONS_IN_RANGE_SQL),
+    (lay.run_trip_table_columns, lay.TRIP_TABLE_COLUMNS_SQL),
 ]
 
 
