@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact layout accepted for timestamp text: YYYY-MM-DD HH:MM:SS.
-EXACT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+EXACT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -30,11 +30,6 @@ def parse_exact_timestamp(c: str | Column) -> Column:
     return F.when(c.rlike(EXACT_TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def as_timestamp_ntz(c: str | Column) -> Column:
-    """Pass a timestamp through, or parse text strictly (errors raise)."""
-    return col_of(c).cast("timestamp_ntz")
-
-
 def day_start(day: str | dt.date) -> Column:
     """Midnight of a calendar day as a ``timestamp_ntz`` literal."""
     return F.lit(f"{_iso(day)} 00:00:00").cast("timestamp_ntz")

@@ -1,9 +1,8 @@
 """Fact-to-dimension joins.
 
-A dimension is broadcast only after a bounded count has shown it holds at
-most ``max_rows`` rows; a larger one is left to a shuffle join, where
-adaptive execution can still split skewed keys. The count reads at most
-``max_rows + 1`` rows, so the check costs little whatever the input.
+Spark chooses how to join by the size of the dimension in bytes: it broadcasts a
+small one, and shuffles both sides for a larger one, where adaptive execution can
+split skewed keys.
 """
 
 from __future__ import annotations
@@ -13,22 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven at most ``max_rows``, else ``df``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def attach_lookup(fact: DataFrame, dim: DataFrame, fact_key: str | Column, dim_key: str,
-                  columns: Mapping[str, str] | Sequence[str], how: str = "left",
-                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  columns: Mapping[str, str] | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``dim`` onto ``fact`` by key and add the chosen dimension columns.
 
     ``columns`` maps dimension column to output name (a list keeps names).
@@ -40,21 +25,10 @@ def attach_lookup(fact: DataFrame, dim: DataFrame, fact_key: str | Column, dim_k
     key = "__lookup_key"
     slim = dim.select(F.col(dim_key).alias(key),
                       *[F.col(src).alias(dst) for src, dst in columns.items()])
-    slim = bounded_broadcast(slim, max_rows)
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     return fact.join(slim, fk == slim[key], how).drop(key)
 
 
-def split_known(incoming: DataFrame, existing: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``incoming`` whose key is in ``existing``, and those whose key is not.
-
-    Semi and anti joins: ``existing`` contributes only its distinct keys, so
-    a repeated key there cannot repeat incoming rows. A NULL key is never known.
-    """
-    keys = existing.select(key).where(F.col(key).isNotNull())
-    return incoming.join(keys, key, "left_semi"), incoming.join(keys, key, "left_anti")
-
-
 def flag_known(incoming: DataFrame, existing: DataFrame, key: str, flag: str = "is_known") -> DataFrame:
     """Every incoming row once, with a boolean saying whether its key is in ``existing``.
 

@@ -1,9 +1,9 @@
 """Merging two keyed record sets.
 
 All three policies run as one aggregation: both sides are tagged, unioned
-by column name and grouped by the key. The grouping also checks the key:
-a NULL key or a key seen twice on one side stops the job with an error, so
-no partial result is ever returned or written. Every aggregate used here
+by column name and grouped by the key. Before that, one aggregation over the
+keys alone checks them: a NULL key or a key seen twice on one side is an error,
+so no partial result is ever returned or written. Every aggregate used here
 combines map-side, so a key holding many rows is reduced before the shuffle.
 """
 
@@ -29,11 +29,12 @@ def _grouped(base: DataFrame, incoming: DataFrame, key: str):
     return both, fields
 
 
-def _checked(grouped: DataFrame, key: str) -> DataFrame:
-    bad = (F.col(key).isNull() | (F.col("__n_base") > 1) | (F.col("__n_incoming") > 1))
-    message = F.concat(F.lit(f"merge key {key} is NULL or repeated on one side: "),
-                       F.coalesce(F.col(key).cast("string"), F.lit("NULL")))
-    return grouped.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+def _check_keys(both: DataFrame, key: str) -> None:
+    """Raise ``ValueError`` if a key is NULL or occurs twice on one side; reads only the keys."""
+    bad = (both.groupBy(key, _SIDE).agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col(key).isNull() | (F.col("n") > 1)).select(key).first())
+    if bad:
+        raise ValueError(f"merge key {key} is NULL or repeated on one side: {'NULL' if bad[0] is None else bad[0]}")
 
 
 def _merge(base: DataFrame, incoming: DataFrame, key: str, pick_side: int,
@@ -41,11 +42,10 @@ def _merge(base: DataFrame, incoming: DataFrame, key: str, pick_side: int,
     both, fields = _grouped(base, incoming, key)
     record = F.struct(*[F.col(c) for c in fields])
     pick = F.min_by(record, F.col(_SIDE)) if pick_side == BASE else F.max_by(record, F.col(_SIDE))
-    aggs = [F.count_if(F.col(_SIDE) == BASE).alias("__n_base"),
-            F.count_if(F.col(_SIDE) == INCOMING).alias("__n_incoming"),
-            pick.alias("__record")]
+    aggs = [pick.alias("__record")]
     aggs += [F.sum(c).alias(f"__sum_{c}") for c in summed]
-    grouped = _checked(both.groupBy(key).agg(*aggs), key)
+    _check_keys(both, key)
+    grouped = both.groupBy(key).agg(*aggs)
     cols = [F.col(key)]
     for c in fields:
         if c in summed:

@@ -90,10 +90,3 @@ def running_total(df: DataFrame, order: Sequence[Column], order_cols: Sequence[s
     return (frozen.join(F.broadcast(offsets), _PART)
             .withColumn(out_col, offset + F.sum(value).over(within))
             .select(*df.columns, out_col))
-
-
-def nth_in_order(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The n-th row (1-based) in ``order``; no row when there are fewer rows."""
-    if n < 1:
-        return df.limit(0)
-    return df.orderBy(*order).offset(n - 1).limit(1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.money import exact_sum
 from fareway.functions.timestamps import duration_hours, in_days, on_day, parse_exact_timestamp
-from fareway.operators.joins import attach_lookup, bounded_broadcast
+from fareway.operators.joins import attach_lookup
 from fareway.sources import tables
 
 GREEN_PICKUP = "lpep_pickup_datetime"
@@ -68,7 +68,9 @@ WHERE CAST(lpep_pickup_datetime AS DATE) = DATE '2022-09-18'
 
 def fhv_trips_on_day(fhv: DataFrame, day: str | dt.date) -> DataFrame:
     """One row: ``trip_count``, for-hire pickups on ``day``; unparseable pickups never count."""
-    return (fhv.where(on_day(parse_exact_timestamp("pickup_datetime"), day))
+    start = dt.date.fromisoformat(str(day))
+    text = F.col("pickup_datetime").between(str(start), f"{start} 99")  # exact timestamps sort as text, so the scan can filter
+    return (fhv.where(text & on_day(parse_exact_timestamp("pickup_datetime"), day))
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
 
@@ -227,7 +229,7 @@ def top_tip_dropoff_zones(trips: DataFrame, zones: DataFrame, pickup_zone: str |
     a name merge into one group. Trips whose drop-off code has no zone drop.
     """
     name = F.lit(pickup_zone) if isinstance(pickup_zone, str) else pickup_zone
-    pickup_codes = bounded_broadcast(zones.where(F.col("Zone") == name).select("LocationID"))
+    pickup_codes = zones.where(F.col("Zone") == name).select("LocationID")
     in_range = (trips.where(in_days(pickup, first, last))
                 .select("PULocationID", "DOLocationID", "tip_amount"))
     from_zone = in_range.join(pickup_codes, in_range["PULocationID"] == pickup_codes["LocationID"],

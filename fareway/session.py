@@ -94,10 +94,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def task_count(df: DataFrame) -> int:
     """Tasks to spread ``df`` over when it is range-partitioned for a sort or a layout.
 
-    At least the session's shuffle partitions, and at least as many as the
-    input has splits (each at most ``spark.sql.files.maxPartitionBytes`` of
-    a file scan), so a task's share stays near one split however large the
-    table grows. Counting the splits plans the input but runs no job.
+    These are the session's shuffle partitions: sorts spill, so a task can take
+    many input splits, and a shuffle with one task a split would move too many
+    small blocks. Nothing is read or planned to find the number.
     """
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

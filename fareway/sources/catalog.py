@@ -64,7 +64,7 @@ def write_clustered(df: DataFrame, name: str, partition_col: str, cluster_col: s
     tie = F.xxhash64(*[F.col(c) for c in df.columns])
     laid_out = (df.repartitionByRange(task_count(df), F.col(partition_col), F.col(cluster_col), tie)
                 .sortWithinPartitions(partition_col, cluster_col))
-    writer = laid_out.write.mode("overwrite").partitionBy(partition_col)
+    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col)
     if path:
         writer = writer.option("path", path)
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")

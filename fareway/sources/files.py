@@ -9,20 +9,20 @@ bad value never stops the job.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareway.functions.timestamps import EXACT_TIMESTAMP_PATTERN, parse_exact_timestamp
-from fareway.session import path_exists
+from fareway.functions.timestamps import parse_exact_timestamp
 
 # Microsecond text for zone-less timestamps; Spark's CSV default stops at milliseconds.
 NTZ_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 NTZ_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(?=[eE]))([eE][+-]?[0-9]+)?\z"
 # Spark's CSV writer trims spaces around values unless told not to; text is kept exactly.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -74,25 +74,30 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with types inferred from every value (one extra pass over the text).
 
-    A column becomes int, bigint, double or ``timestamp_ntz`` when every
-    non-empty value has that form (timestamps as ``YYYY-MM-DD HH:MM:SS``),
-    else string. Dates are not told apart from timestamps.
+    A column gets the first of int, bigint, double and ``timestamp_ntz`` that
+    holds every non-empty value (timestamps as ``YYYY-MM-DD HH:MM:SS``). One value
+    in another form, such as a date alone, ``true`` or a whole number too long for
+    bigint, keeps the column text, as does a column without values.
     """
-    previous = spark.conf.get("spark.sql.timestampType", None)
-    spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
-    try:
-        df = (spark.read.option("header", "true").options(**KEEP_SPACES).option("inferSchema", "true")
-              .option("preferDate", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-              .csv(path))
-        # Inference runs here, while the setting holds; the schema is fixed from now on.
-        schema = df.schema
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.timestampType")
-        else:
-            spark.conf.set("spark.sql.timestampType", previous)
-    return (spark.read.schema(schema).option("header", "true").options(**KEEP_SPACES)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+    text = read_csv_strings(spark, path)
+
+    def forms(name: str) -> dict[str, Column]:
+        c = F.col(quote(name))
+        whole = c.rlike(WHOLE_PATTERN)
+        return {"int": whole & c.try_cast("int").isNotNull(), "bigint": whole & c.try_cast("bigint").isNotNull(),
+                "double": whole & c.try_cast("bigint").isNotNull() | c.rlike(DECIMAL_PATTERN),
+                "timestamp_ntz": parse_exact_timestamp(c).isNotNull()}
+
+    checks = [F.min(F.when(F.col(quote(name)).isNotNull(), form)).alias(f"{i}_{kind}")
+              for i, name in enumerate(text.columns) for kind, form in forms(name).items()]
+    held = text.agg(*checks).first().asDict() if checks else {}
+    kinds = [next((kind for kind in forms(name) if held[f"{i}_{kind}"]), "string") for i, name in enumerate(text.columns)]
+    return text.select(*[F.col(quote(name)).cast(kind).alias(name) for name, kind in zip(text.columns, kinds, strict=True)])
+
+
+def quote(name: str) -> str:
+    """A column name that may hold dots, for use in :func:`F.col`."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def csv_to_parquet_view(spark: SparkSession, csv_path: str, parquet_path: str, view: str,
@@ -163,25 +168,3 @@ class FilesRead:
     rows: DataFrame | None
     present: list[str]
     missing: list[str]
-
-
-def read_existing(spark: SparkSession, paths: Iterable[str], fmt: str = "parquet") -> FilesRead:
-    """Read the listed files that exist as one table, aligned by column name; report the rest.
-
-    Each file is read on its own and unioned by name, so a column whose
-    type differs between months widens instead of failing a merged schema.
-    """
-    present, missing = [], []
-    for p in paths:
-        (present if path_exists(spark, p) else missing).append(p)
-    rows = None
-    for p in present:
-        one = spark.read.format(fmt).load(p)
-        rows = one if rows is None else rows.unionByName(one, allowMissingColumns=True)
-    return FilesRead(rows, present, missing)
-
-
-def strict_timestamp_text(c: str | Column) -> Column:
-    """True when text is exactly ``YYYY-MM-DD HH:MM:SS``."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.rlike(EXACT_TIMESTAMP_PATTERN)

@@ -29,7 +29,7 @@ CHUNK_SIZE = 1 << 16
 def _slices(spark: SparkSession, limit: int, slice_size: int) -> DataFrame:
     """One row per slice of 1..limit: ``slice``, ``lo``, ``hi``, hash-partitioned by slice."""
     count = max(0, -(-limit // slice_size))
-    parts = max(1, min(count, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
+    parts = max(1, count)
     return (spark.range(0, count, numPartitions=parts).withColumnRenamed("id", "slice")
             .select("slice",
                     (F.col("slice") * slice_size + 1).alias("lo"),
@@ -45,7 +45,7 @@ def square_root_sequence(spark: SparkSession, limit: int) -> DataFrame:
     """``n`` from 1 to ``limit`` inclusive with ``root`` = sqrt(n); empty when limit < 1."""
     if limit < 1:
         return spark.range(0).select(F.col("id").alias("n"), F.sqrt("id").alias("root"))
-    parts = max(1, min(-(-limit // SLICE_SIZE) * 4, 4096))
+    parts = -(-limit // SLICE_SIZE)
     return spark.range(1, limit + 1, numPartitions=parts).select(
         F.col("id").alias("n"), F.sqrt("id").alias("root"))
 

@@ -8,8 +8,8 @@ starts from the last committed batch and rereads no committed file.
 
 Outputs are exactly once. The plain load uses Spark's file sink, which
 commits each batch's files in its own log. Loads with several outputs run
-``foreachBatch`` and write each batch to folders keyed by its batch id (or
-by the months it holds) with overwrite, so a batch replayed after a failure
+``foreachBatch`` and write each batch to folders keyed by its batch id
+with overwrite, so a batch replayed after a failure
 replaces its own earlier attempt instead of adding to it.
 """
 
@@ -58,9 +58,9 @@ def _metrics(query) -> list[BatchMetric]:
 
 
 def _run(stream_writer, spark: SparkSession) -> list[BatchMetric]:
-    # Keep the progress of every batch of this run, not only the last hundred.
+    # Keep the progress of every batch of this run: the largest number that the setting takes.
     previous = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", None)
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1))
     try:
         query = stream_writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -75,9 +75,11 @@ def _run(stream_writer, spark: SparkSession) -> list[BatchMetric]:
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet",
-                max_files_per_trigger: int = 1, options: dict[str, str] | None = None) -> DataFrame:
-    reader = (spark.readStream.format(fmt).schema(schema)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+                max_bytes: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """New files of a folder as a stream; ``max_bytes`` bounds a batch, else it takes all that wait."""
+    reader = spark.readStream.format(fmt).schema(schema)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(source)
@@ -85,13 +87,13 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, fmt: str =
 
 def ingest(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
            transform: Callable[[DataFrame], DataFrame] | None = None,
-           max_files_per_trigger: int = 1, partition_by: tuple[str, ...] = ()) -> Load:
+           max_bytes: int | None = None, partition_by: tuple[str, ...] = ()) -> Load:
     """Append the transformed rows of every new file in ``source`` to Parquet at ``target``.
 
-    One batch per ``max_files_per_trigger`` files. The file sink commits
+    A batch takes all waiting files, or about ``max_bytes`` of them. The file sink commits
     each batch once; readers of ``target`` see only committed batches.
     """
-    stream = file_stream(spark, source, schema, "parquet", max_files_per_trigger)
+    stream = file_stream(spark, source, schema, "parquet", max_bytes)
     if transform:
         stream = transform(stream)
     writer = (stream.writeStream.format("parquet").option("path", target)
@@ -114,14 +116,14 @@ def text_schema(columns: list[str]) -> StructType:
 
 def ingest_text_with_quarantine(spark: SparkSession, source: str, columns: list[str],
                                 types: dict[str, str], target: str, rejected: str,
-                                checkpoint: str, max_files_per_trigger: int = 1) -> Load:
+                                checkpoint: str, max_bytes: int | None = None) -> Load:
     """Stream header CSV text; converted rows go to ``target``, the rest unchanged to ``rejected``.
 
     Each batch writes ``<target>/batch_id=N`` and ``<rejected>/batch_id=N``
     with overwrite, so a replayed batch replaces its first attempt.
     """
     load = Load()
-    stream = file_stream(spark, source, text_schema(columns), "csv", max_files_per_trigger,
+    stream = file_stream(spark, source, text_schema(columns), "csv", max_bytes,
                          {"header": "true", **files.KEEP_SPACES})
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -196,20 +198,22 @@ def read_loaded(spark: SparkSession, target: str, schema: StructType,
 
 def incremental_ingest(spark: SparkSession, source: str, schema: StructType, target: str,
                        checkpoint: str, report: str, pickup: str = "lpep_pickup_datetime",
-                       max_files_per_trigger: int = 1) -> Load:
+                       max_bytes: int | None = None) -> Load:
     """Clean and append only files not loaded before, partitioned by the file's year and month.
 
-    A batch writes the months it holds with dynamic partition overwrite;
-    each month comes from one file, so a replayed batch rewrites the same
-    months with the same rows. Refused files are written to ``report``.
+    A month may arrive in any number of files, at once or over several runs.
+    Below year and month, each batch writes a folder of its own id, so a
+    replayed batch replaces itself and a later part adds its rows. Refused
+    files are written to ``report``. Parts of a file that arrive together are
+    checked together, unless ``max_bytes`` parts them.
     """
     load = Load()
-    stream = file_stream(spark, source, schema, "parquet", max_files_per_trigger)
+    stream = file_stream(spark, source, schema, "parquet", max_bytes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned, refused = clean_batch(batch, pickup)
-        (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(target))
+        (cleaned.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", BATCH_COL).parquet(target))
         rows = [(batch_id, f) for f in refused]
         (spark.createDataFrame(rows, "batch_id long, source_file string").write.mode("overwrite")
          .parquet(f"{report}/{BATCH_COL}={batch_id}"))
