@@ -17,13 +17,15 @@ repeated id is reported as often as it occurs. An empty table has no neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROJECTIONS, THRESHOLD, SHARE = 80, 0.55, 0.25
-BLOCK, QUERY_BLOCK = 4096, 8192
+BLOCK, QUERY_BLOCK = 16384, 4096
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -50,27 +52,36 @@ class Index:
         self.values = np.take_along_axis(values.T, self.order, 1)
         self.unit = np.sqrt(norms.max())
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of vectors that collide often enough, at least ``wanted`` if there are as many."""
-        centre = query / max(np.linalg.norm(query), 1e-300) * self.unit @ self.axes[:-1]
-        low = high = np.array([v.searchsorted(c) for v, c in zip(self.values, centre, strict=True)])
-        counts, width = np.zeros(len(self.ids), np.int64), 0.5 * self.unit
+    def windows(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where the windows of all queries begin and end in each sorted array, ever wider."""
+        norms = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
+        centres = (queries / norms * self.unit @ self.axes[:-1]).T
+        width = 0.0
         while True:
-            wider = [(v.searchsorted(c - width), v.searchsorted(c + width, "right")) for v, c in zip(self.values, centre, strict=True)]
-            new = [part for o, a, b, (c, d) in zip(self.order, low, high, wider, strict=True) for part in (o[c:a], o[b:d])]
-            counts += np.bincount(np.concatenate(new), minlength=len(counts))
-            found = np.flatnonzero(counts >= THRESHOLD * PROJECTIONS)
-            if len(found) >= min(wanted, len(self.ids)):
-                return found
-            (low, high), width = np.array(wider).T, width * 1.15
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` best candidates other than the query itself."""
-        at = self.candidates(query, max(int(SHARE * len(self.ids)), 20 * k))
-        at = at[self.ids[at] != query_id]
-        scores = (self.vectors[at] * query).sum(1)
-        best = np.lexsort((self.ids[at], -scores))[:k]
-        return self.ids[at][best], scores[best]
+            yield tuple(np.array([v.searchsorted(c + shift) for v, c in zip(self.values, centres, strict=True)]).T for shift in (-width, width))
+            width = width * 1.15 or 0.75 * self.unit
+
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """For each query the vectors that collide often enough, at least ``wanted`` if there are as many."""
+        wider, reached = self.windows(queries), []
+        for q in range(len(queries)):
+            counts, found, level = np.zeros(len(self.ids), np.int64), (), 0
+            while len(found) < min(wanted, len(self.ids)):
+                while len(reached) < level + 2:
+                    reached.append(next(wider))
+                edges = zip(self.order, *(x[q].tolist() for x in (reached[level + 1][0], reached[level][0], reached[level][1], reached[level + 1][1])), strict=True)
+                counts += np.bincount(np.concatenate([part for o, a, b, c, d in edges for part in (o[a:b], o[c:d])]), minlength=len(counts))
+                found, level = np.flatnonzero(counts >= THRESHOLD * PROJECTIONS), level + 1
+            yield found
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and inner products of the ``k`` best candidates other than itself."""
+        found = self.candidates(queries, max(int(SHARE * len(self.ids)), 20 * k))
+        for query_id, query, at in zip(query_ids, queries, found, strict=True):
+            at = at[self.ids[at] != query_id]
+            scores = (self.vectors[at] * query).sum(1)
+            best = np.lexsort((self.ids[at], -scores))[:k]
+            yield self.ids[at][best], scores[best]
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +104,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(left) and len(right):
             index = Index(*_matrix(left))
-            for query_id, query in zip(*_matrix(right), strict=True):
-                ids, scores = index.nearest(query_id, query, k)
+            query_ids, queries = _matrix(right)
+            for query_id, (ids, scores) in zip(query_ids, index.nearest(query_ids, queries, k), strict=True):
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
