@@ -13,6 +13,7 @@ An empty table gives a folder without records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -70,14 +71,15 @@ def _record(captured: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, captured: Column | None = None) -> None:
-    """Write pages (page_id, url, html) as uncompressed WARC files in a new folder.
+    """Write pages (page_id, url, html) as gzip-compressed WARC files in a new folder.
 
     ``captured`` is the time of capture, by default that of the run. Spark's text
     writer commits a task's files only when the task ends, on any file system, so
-    a lost executor leaves no half archives. It names the files ``part-*.txt``.
+    a lost executor leaves no half archives. It names the files ``part-*.txt.gz``,
+    and each is one gzip member.
     """
     (resolve_revisits(pages, least_bytes).select(_record(captured or F.current_timestamp()).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def _parse(content: memoryview) -> Iterator[dict]:
@@ -106,7 +108,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         for batch in batches:
             for content in batch["content"]:
                 rows, held = [], 0
-                for row in _parse(memoryview(content.as_py())):
+                for row in _parse(memoryview(gzip.decompress(content.as_py()))):
                     held += row["payload_bytes"]
                     rows.append(row if payloads else row | {"payload": None})
                     if len(rows) == 1000 or payloads and held > 16 << 20:
