@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fareway.llm.tokens import default_tokenizer, encoder
 from fareway.llm.words import slices
 from fareway.operators.ordering import running_total
+from fareway.session import scratch_path
 
 SHARD_TOKENS = 1 << 20
 ROUNDS, PAIRS = 8, 2000
@@ -67,9 +68,11 @@ def _replace(symbols: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
     width = int(number[1].max()) + 1
     table = np.zeros((int(number[0].max()) + 1) * width, np.uint32)
     table[number[0, pairs[:, 0]] * width + number[1, pairs[:, 1]]] = np.arange(base, base + len(pairs))
-    new = table[number[0, symbols[:-1]] * width + number[1, symbols[1:]]]
-    at = np.flatnonzero(new)
-    symbols[at] = new[at]
+    places = symbols.astype(np.intp)  # converted once for all look-ups
+    at = np.flatnonzero((number[0] > 0)[places[:-1]] & (number[1] > 0)[places[1:]])
+    new = table[number[0, places[at]] * width + number[1, places[at + 1]]]
+    at, new = at[new > 0], new[new > 0]
+    symbols[at] = new
     keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
     return symbols[keep]
@@ -85,10 +88,13 @@ def expansion_lengths(pairs: np.ndarray, first_symbol: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, pairs: np.ndarray, first_symbol: int) -> np.ndarray:
     """The ids that symbols stand for."""
-    parts = [np.zeros(0, np.uint32)]
-    for a, b in pairs.tolist():
-        parts.append(np.concatenate([parts[x - first_symbol + 1] if x >= first_symbol else np.array([x], np.uint32) for x in (a, b)]))
-    flat, sizes = np.concatenate(parts), np.array([len(p) for p in parts[1:]], np.int64)
+    flat, owner = pairs.ravel().astype(np.int64), np.repeat(np.arange(len(pairs)), 2)
+    while (deeper := flat >= first_symbol).any():  # at most once a round
+        times = np.where(deeper, 2, 1)
+        second = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        flat, owner, deeper = np.repeat(flat, times), np.repeat(owner, times), np.repeat(deeper, times)
+        flat = np.where(deeper, pairs[np.where(deeper, flat - first_symbol, 0), second], flat).astype(np.int64)
+    sizes = np.bincount(owner, minlength=len(pairs))
     new = symbols >= first_symbol
     which = np.where(new, symbols.astype(np.int64) - first_symbol, 0)
     size = np.where(new, sizes[which], 1) if len(sizes) else np.ones(len(symbols), np.int64)
@@ -148,7 +154,10 @@ def write_tokens(docs: DataFrame, path: str, end: int = 1, tokenizer: str | None
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids): each document's ids, and how many ids all documents before it have."""
     shards = spark.read.parquet(path)
-    before = running_total(shards.select("shard", "tokens"), [F.col("shard")], ["shard"], "tokens", "until").select("shard", (F.col("until") - F.col("tokens")).alias("before"))
+    folder = scratch_path(spark, "token-places")
+    (running_total(shards.select("shard", "tokens"), [F.col("shard")], ["shard"], "tokens", "until")
+     .select("shard", (F.col("until") - F.col("tokens")).alias("before")).write.parquet(folder))
+    before = spark.read.parquet(folder)  # a file's size lets Spark choose the join before it moves any shard
 
     def documents(batches):
         for batch in batches:
