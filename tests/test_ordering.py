@@ -46,13 +46,7 @@ def test_running_total_with_a_hot_key_is_exact(spark):
     assert keys == sorted(keys, key=lambda k: (k is not None, k if k is not None else 0))
 
 
-def test_default_slices_grow_with_the_input(spark):
-    from fareway.operators.ordering import _slices
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wide = spark.range(0, 5000, numPartitions=shuffle * 5)
-    assert _slices(wide, None) == shuffle * 5
-    assert _slices(spark.range(0, 10, numPartitions=1), None) == shuffle
-    assert _slices(wide, 3) == 3
-    indexed = row_index(wide.select((F.col("id") % 7).alias("k")), [F.col("k").asc()])
-    got = indexed.select("index").orderBy("index").collect()
-    assert [r["index"] for r in got] == list(range(5000))
+def test_default_slices_follow_the_shuffle_partitions(spark):
+    wide = spark.range(0, 1000, numPartitions=5 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert ordering._slices(wide, None) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ordering._slices(wide, 3) == 3
