@@ -52,9 +52,11 @@ def compress(ids: np.ndarray, first_symbol: int, least: int = 8) -> tuple[np.nda
             if a != b and role.get(a, 0) == 0 and role.get(b, 1) == 1:
                 role[a], role[b] = 0, 1
                 chosen.append(i)
+                if len(chosen) == PAIRS:
+                    break
         if not chosen:
             break
-        pairs = np.column_stack([left[chosen], right[chosen]]).astype(np.uint32)[:PAIRS]
+        pairs = np.column_stack([left[chosen], right[chosen]]).astype(np.uint32)
         symbols = _replace(symbols, pairs, base)
         made.append(pairs)
     return symbols, np.concatenate(made) if made else np.zeros((0, 2), np.uint32)

@@ -49,7 +49,7 @@ class Encoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         starts, ends = _pieces(data, offsets)
-        hashes, index, inverse = np.unique(hash_runs(data, starts, ends), return_index=True, return_inverse=True)
+        hashes, index, inverse = _distinct(hash_runs(data, starts, ends))
         flat, first = self._look_up(data, hashes, starts[index], ends[index])
         sizes = np.diff(first)[inverse]
         total = np.concatenate([[0], np.cumsum(sizes)])
@@ -62,15 +62,14 @@ class Encoder:
         known = (self.keys[slots] == hashes) & (self.sizes[slots] > 0)
         sizes, new = np.where(known, self.sizes[slots], 0).astype(np.int64), np.flatnonzero(~known)
         rows = self.ids[slots]
-        fresh = self._ask(data, starts[new], ends[new])
-        sizes[new] = [len(x) for x in fresh]
+        fresh, sizes[new] = self._ask(data, starts[new], ends[new])
         first = np.concatenate([[0], np.cumsum(sizes)])
         flat = np.zeros(first[-1], np.uint32)
         kept = np.where(known, sizes, 0)
         inner = _inner(kept)
         flat[np.repeat(first[:-1], kept) + inner] = rows[np.repeat(np.arange(len(kept)), kept), inner]
         if len(new):
-            flat[np.repeat(first[new], sizes[new]) + _inner(sizes[new])] = np.concatenate(fresh)
+            flat[np.repeat(first[new], sizes[new]) + _inner(sizes[new])] = fresh
             short = new[(sizes[new] <= WIDTH) & (sizes[new] > 0)]
             short = short[np.unique(slots[short], return_index=True)[1]]
             self.keys[slots[short]], self.sizes[slots[short]] = hashes[short], sizes[short]
@@ -78,20 +77,26 @@ class Encoder:
             self.ids[np.repeat(slots[short], sizes[short]), inner] = flat[np.repeat(first[short], sizes[short]) + inner]
         return flat, first
 
-    def _ask(self, data, starts, ends) -> list[np.ndarray]:
-        """Have the tokenizer encode pieces; plain words go in one call, as each ends in its own last id."""
+    def _ask(self, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
+        """Have the tokenizer encode pieces; their ids on end, and how many each has.
+
+        Plain words go in one call, as each ends in its own last id.
+        """
         pieces = [data[a:b].tobytes().decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        plain = [i for i, piece in enumerate(pieces) if piece.isalpha()]
-        joined = " ".join(pieces[i] for i in plain)
+        plain = np.array([piece.isalpha() for piece in pieces], bool)
+        joined = " ".join(piece for piece, alone in zip(pieces, plain.tolist(), strict=True) if alone)
         ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
-        if len(cuts) != len(plain):
-            plain, cuts = [], []
-        found = dict(zip(plain, np.split(ids, cuts[:-1]), strict=True)) if plain else {}
-        rest = [i for i in range(len(pieces)) if i not in found]
-        for i, x in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False), strict=True):
-            found[i] = np.array(x.ids, np.uint32)
-        return [found[i] for i in range(len(pieces))]
+        cuts = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else np.zeros(0, np.int64)
+        if len(cuts) != plain.sum():
+            plain[:], ids, cuts = False, ids[:0], cuts[:0]
+        rest = np.flatnonzero(~plain)
+        others = [x.ids for x in self.tokenizer.encode_batch_fast([pieces[i] for i in rest.tolist()], add_special_tokens=False)]
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[plain], sizes[rest] = np.diff(cuts, prepend=0), [len(x) for x in others]
+        flat = np.zeros(sizes.sum(), np.uint32)
+        from_plain = np.repeat(plain, sizes)
+        flat[from_plain], flat[~from_plain] = ids, [i for x in others for i in x]
+        return flat, sizes
 
     def _with_special(self, texts, ids, first) -> tuple[np.ndarray, np.ndarray]:
         """Encode texts that spell out a special token whole, as pieces would take it apart."""
@@ -106,6 +111,16 @@ class Encoder:
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in order, a place of each, and the number of every hash among them."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(hashes)]
+    number = np.zeros(len(hashes), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
+
+
 def _inner(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... for every run of the given sizes."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
