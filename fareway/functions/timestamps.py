@@ -62,5 +62,10 @@ def duration_hours(start: str | Column, end: str | Column) -> Column:
     return seconds.cast("double") / F.lit(3600.0)
 
 
+def duration_minutes(start: str | Column, end: str | Column) -> Column:
+    """Minutes from ``start`` to ``end`` with fractions, exact to the microsecond, as a double."""
+    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end)).cast("double") / F.lit(60_000_000.0)
+
+
 def _iso(day: str | dt.date) -> str:
     return day.isoformat() if isinstance(day, dt.date) else str(day)
