@@ -41,7 +41,7 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keys = np.zeros(SLOTS, np.uint64)
         self.sizes = np.zeros(SLOTS, np.uint8)
-        self.ids = np.zeros((SLOTS, WIDTH), np.uint32)
+        self.ids = np.zeros((SLOTS, WIDTH), np.min_scalar_type(len(self.ends_word)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and where each text starts in them; a null text has none."""
