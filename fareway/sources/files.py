@@ -122,17 +122,21 @@ def _blank_is_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def to_int(c: str | Column) -> Column:
-    """Decimal digits to int; anything else, or a value too large, is NULL."""
+def to_int(c: str | Column, kind: str = "int") -> Column:
+    """Decimal digits to int or another whole type; anything else, or a value too large, is NULL."""
     c = _blank_is_null(F.col(c) if isinstance(c, str) else c)
-    return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("int"))
+    return F.when(c.rlike(DIGITS_PATTERN), c.try_cast(kind))
+
+
+def to_bigint(c: str | Column) -> Column:
+    return to_int(c, "bigint")
 
 
 def to_timestamp_exact(c: str | Column) -> Column:
     return parse_exact_timestamp(_blank_is_null(F.col(c) if isinstance(c, str) else c))
 
 
-CONVERTERS = {"int": to_int, "timestamp_ntz": to_timestamp_exact}
+CONVERTERS = {"int": to_int, "bigint": to_bigint, "timestamp_ntz": to_timestamp_exact}
 
 
 def convert_or_quarantine(text: DataFrame, types: dict[str, str]) -> Typed:
