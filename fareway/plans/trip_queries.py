@@ -1,8 +1,9 @@
 """Questions about trips: counts on a day, longest trips, revenue and tips by zone.
 
-Every query filters on the stored pickup timestamp with a half-open range,
-so the predicate reaches the Parquet scan; the 265-row zone lookup is
-broadcast after a bounded size check; sums of money are exact decimals;
+Questions about days filter the pickup timestamp, and also the column
+``pickup_date`` where a table stores it, so a table in folders of that date is
+read for those days only. Spark broadcasts the zone lookup by its size in
+bytes; sums of money are exact decimals;
 top-k results keep ``orderBy`` next to ``limit`` so Spark plans a
 per-partition top-k instead of a full sort.
 """
@@ -30,17 +31,29 @@ DEFAULT_TIP_FIRST, DEFAULT_TIP_LAST = "2022-09-01", "2022-09-30"
 DEFAULT_TIP_ZONE_OF = 74
 
 
+def picked_up(trips: DataFrame, first: str | dt.date, last: str | dt.date, pickup: str = GREEN_PICKUP) -> DataFrame:
+    """The trips picked up from the day ``first`` to the day ``last``.
+
+    A column ``pickup_date`` must hold the date of ``pickup``, as it does in the table
+    partitioned by it and in the lake.
+    """
+    found = trips.where(in_days(pickup, first, last))
+    if "pickup_date" in trips.columns:
+        found = found.where(F.col("pickup_date").between(*(F.lit(dt.date.fromisoformat(str(day))) for day in (first, last))))
+    return found
+
+
 # --- counts on a day ---------------------------------------------------------
 
 def trips_on_day(trips: DataFrame, day: str | dt.date, pickup: str = GREEN_PICKUP) -> DataFrame:
     """One row: ``total_trips``, trips picked up on ``day``; the drop-off is not looked at."""
-    return trips.where(on_day(pickup, day)).agg(F.count(F.lit(1)).alias("total_trips"))
+    return picked_up(trips, day, day, pickup).agg(F.count(F.lit(1)).alias("total_trips"))
 
 
 def trips_within_day(trips: DataFrame, day: str | dt.date, pickup: str = GREEN_PICKUP,
                      dropoff: str = GREEN_DROPOFF) -> DataFrame:
     """One row: ``total_trips``, trips both picked up and dropped off on ``day``."""
-    return (trips.where(on_day(pickup, day) & on_day(dropoff, day))
+    return (picked_up(trips, day, day, pickup).where(on_day(dropoff, day))
             .agg(F.count(F.lit(1)).alias("total_trips")))
 
 
@@ -152,7 +165,7 @@ def top_boroughs_by_revenue(trips: DataFrame, zones: DataFrame, day: str | dt.da
     Trips with no zone, a NULL borough, or a borough spelled exactly like
     ``exclude`` are left out. The top ``k`` by total, ties by name.
     """
-    on = trips.where(on_day(pickup, day)).select("PULocationID", "total_amount")
+    on = picked_up(trips, day, day, pickup).select("PULocationID", "total_amount")
     zoned = attach_lookup(on, zones, "PULocationID", "LocationID", ["Borough"], how="inner")
     totals = (zoned.where(F.col("Borough") != F.lit(exclude))
               .groupBy("Borough").agg(exact_sum("total_amount").alias("total_amount")))
@@ -182,7 +195,7 @@ def top_pickups_by_fare(trips: DataFrame, zones: DataFrame, day: str | dt.date,
                         exclude: str = DEFAULT_EXCLUDE, k: int = 5,
                         pickup: str = GREEN_PICKUP) -> DataFrame:
     """The ``k`` (pickup moment, pickup zone) pairs of ``day`` with the largest summed fare."""
-    on = trips.where(on_day(pickup, day)).select(pickup, "PULocationID", "total_amount", "fare_amount")
+    on = picked_up(trips, day, day, pickup).select(pickup, "PULocationID", "total_amount", "fare_amount")
     zoned = attach_lookup(on, zones, "PULocationID", "LocationID",
                           ["Borough", "Zone", "LocationID"], how="inner")
     grouped = (zoned.where(F.col("Borough") != F.lit(exclude))
@@ -230,7 +243,7 @@ def top_tip_dropoff_zones(trips: DataFrame, zones: DataFrame, pickup_zone: str |
     """
     name = F.lit(pickup_zone) if isinstance(pickup_zone, str) else pickup_zone
     pickup_codes = zones.where(F.col("Zone") == name).select("LocationID")
-    in_range = (trips.where(in_days(pickup, first, last))
+    in_range = (picked_up(trips, first, last, pickup)
                 .select("PULocationID", "DOLocationID", "tip_amount"))
     from_zone = in_range.join(pickup_codes, in_range["PULocationID"] == pickup_codes["LocationID"],
                               "left_semi")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
+from pyspark.sql import functions as F
 
 from fareway.plans import trip_queries as q
+from fareway.sources import tables
 from tests.compare import assert_matches
 
 CASES = [
@@ -29,3 +33,25 @@ def test_matches_reference_sql(spark, root_small, func, sql, ordered):
 @pytest.mark.parametrize("func,sql,ordered", CASES)
 def test_matches_reference_sql_on_odd_rows(spark, root_odd, func, sql, ordered):
     assert_matches(getattr(q, func)(spark, root_odd), root_odd, getattr(q, sql), ordered)
+
+
+DAY_QUESTIONS = [
+    (lambda trips, zones: q.trips_on_day(trips, q.DEFAULT_DAY), "TRIPS_ON_DAY_SQL"),
+    (lambda trips, zones: q.trips_within_day(trips, q.DEFAULT_DAY), "TRIPS_WITHIN_DAY_SQL"),
+    (lambda trips, zones: q.top_boroughs_by_revenue(trips, zones, q.DEFAULT_DAY), "TOP_BOROUGHS_BY_REVENUE_SQL"),
+]
+
+
+def test_a_table_that_stores_the_date_is_read_for_that_day_only(spark, root_tiny, workdir):
+    green, zones = tables.green_trips(spark, root_tiny), tables.taxi_zones(spark, root_tiny)
+    dated = green.withColumn("pickup_date", F.to_date(q.GREEN_PICKUP))
+    dated.repartition("pickup_date").write.partitionBy("pickup_date").parquet(f"{workdir}/trips")
+    # Deliberately unreadable file of another day, made up for the test: whoever reads that day fails.
+    broken = pathlib.Path(workdir, "trips", "pickup_date=2022-09-17", "broken.parquet")
+    broken.parent.mkdir(exist_ok=True)
+    broken.write_text("not a Parquet file")
+    trips = spark.read.schema(dated.schema).parquet(f"{workdir}/trips")
+    for ask, sql in DAY_QUESTIONS:
+        assert_matches(ask(trips, zones), root_tiny, getattr(q, sql), ordered=True)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        q.trips_on_day(trips.drop("pickup_date"), q.DEFAULT_DAY).collect()
