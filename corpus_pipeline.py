@@ -26,10 +26,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = groups.where("group_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near-duplicates, that with the least id.
+
+    Rows are told apart by a number of their own, as ids can be null or repeated.
+    """
+    path = f"{scratch_path(spark, 'numbered')}/docs"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "group_id")
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("group_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

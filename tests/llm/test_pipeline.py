@@ -19,3 +19,11 @@ def test_run_packs_what_the_stages_keep(spark, root_tiny):
     pieces = corpus_pipeline.run(spark, root_tiny)
     assert 0 < pieces.select("doc_id").distinct().count() <= read_table(spark, root_tiny, "documents").count()
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
+
+
+def test_one_row_of_each_group_stays_also_with_repeated_and_null_ids(spark, root_tiny):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("oak", "elm", "fir"))
+    docs = spark.createDataFrame([(7, one), (7, one), (None, two), (None, two), (3, three), (None, three), (5, three)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, root_tiny).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.text != two) == [(three, 3), (one, 7)]
+    assert [r.doc_id for r in kept if r.text == two] == [None]
