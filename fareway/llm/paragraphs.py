@@ -5,9 +5,9 @@ next until a paragraph has ``LEAST_WORDS`` words. Cuts depend on nearby text onl
 passage gets the same paragraphs wherever it stands, but for its edges. Paragraphs with
 equal words are one class. Each class keeps the least hash of its five-word shingles
 under each of ``BANDS`` hash functions as bands of one row, which joins almost all pairs
-of similarity 0.8. Classes sharing a band with the least class of that band are linked
-if their exact Jaccard similarity reaches the threshold, and groups are the connected
-components of these links.
+of similarity 0.8. Classes that share a band are linked if their exact Jaccard similarity
+reaches the threshold; ``similar`` finds all these links without comparing all pairs.
+Groups are the connected components.
 
 Neighbouring repeated paragraphs of a document make a run; runs with fewer than
 ``least_run`` words, such as common headings and licence lines, are left alone. Null and
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from fareway.llm.components import connected_components
-from fareway.llm.near_duplicates import SHINGLE, jaccard
+from fareway.llm.near_duplicates import SHINGLE
+from fareway.llm.similar import shared_bands, similar_groups
 from fareway.llm.words import hash_runs, mix, shingles_of, slices, text_bytes, words_of
 from fareway.session import scratch_path
 
@@ -97,16 +97,12 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, least_run: int =
     (paragraphs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *[F.min(F.col("bands")[i]).alias(f"b{i}") for i in range(BANDS)])
      .write.option("compression", "zstd").parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
-    members = classes.select("key", F.explode(F.array(*[f"b{i}" for i in range(BANDS)])).alias("band"))
-    hubs = members.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("other")).where("hub <> other").drop("other")
-    members.join(hubs, "band").where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    nodes = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    sets = paragraphs.select("key", "shingles").join(nodes, "key").groupBy("key").agg(F.min("shingles").alias("shingles")).withColumn("shingles", _as_set("shingles"))
-    links = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
-             .where(jaccard("x", "y") >= threshold).select("a", "b"))
-    groups = connected_components(links)
+    members = classes.select(F.col("key").alias("node"), F.explode(F.array(*[f"b{i}" for i in range(BANDS)])).alias("band"))
+    shared = shared_bands(members, f"{folder}/bands")
+    (paragraphs.select(F.col("key").alias("node"), "shingles").join(shared.select("node").distinct(), "node")
+     .groupBy("node").agg(F.min("shingles").alias("shingles")).withColumn("shingles", _as_set("shingles"))
+     .write.option("compression", "zstd").parquet(f"{folder}/sets"))
+    groups = similar_groups(shared, spark.read.parquet(f"{folder}/sets"), threshold, folder)
 
     named = (classes.select("key", "low", "high").join(groups.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "low", "high", F.coalesce("component", "key").alias("group_id")))
