@@ -9,7 +9,13 @@ of similarity 0.8. Classes that share a band are linked if their exact Jaccard s
 reaches the threshold; ``similar`` finds all these links without comparing all pairs.
 Groups are the connected components.
 
-Neighbouring repeated paragraphs of a document make a run; runs with fewer than
+A passage copied from the middle of a sentence, or without marks, has other paragraphs
+than its source. So texts are also cut into shorter pieces, at the places whose score is
+the least within ``REACH`` words. The score follows from the two words at the place, and
+ends of sentences come first, so pieces inside a passage depend on its own words alone.
+Pieces are classes only by equal words, together with the paragraphs.
+
+Neighbouring repeated paragraphs and pieces of a document make a run; runs with fewer than
 ``least_run`` words, such as common headings and licence lines, are left alone. Null and
 empty texts have no paragraphs, and a repetition within one document does not count.
 """
@@ -25,19 +31,25 @@ from pyspark.sql.types import BinaryType
 
 from fareway.llm.near_duplicates import SHINGLE
 from fareway.llm.similar import shared_bands, similar_groups
-from fareway.llm.words import hash_runs, mix, shingles_of, slices, text_bytes, words_of
+from fareway.llm.words import Words, hash_runs, mix, shingles_of, slices, text_bytes, words_of
 from fareway.session import scratch_path
 
 LEAST_WORDS = 10
 BANDS = 3
+REACH = 5
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
-def cut(texts: pa.Array, words) -> np.ndarray:
-    """The word positions at which paragraphs end, over all texts on end."""
+def sentence_ends(texts: pa.Array, words: Words) -> np.ndarray:
+    """Whether a sentence or line ends before each word, and after the last, over all texts on end."""
     ended = np.append(0, np.cumsum(_ENDS[text_bytes(pc.utf8_lower(texts.cast(pa.large_string())))[0]]))
     breaks = np.zeros(len(words.hashes) + 1, bool)
     breaks[1:-1] = ended[words.starts[1:]] > ended[words.ends[:-1]]
+    return breaks
+
+
+def cut(breaks: np.ndarray, words: Words) -> np.ndarray:
+    """The word positions at which paragraphs end, over all texts on end."""
     last = np.zeros(len(breaks), bool)
     last[words.first[1:]] = True
     places, ends, before = np.flatnonzero(breaks | last), [0], 0
@@ -48,17 +60,43 @@ def cut(texts: pa.Array, words) -> np.ndarray:
     return np.unique(ends)
 
 
+def cut_by_words(breaks: np.ndarray, words: Words) -> np.ndarray:
+    """The word positions at which pieces end, over all texts on end."""
+    text, score = words.text, mix(np.append(np.uint64(0), words.hashes[:-1]) * np.uint64(3) + words.hashes) >> np.uint64(1)
+    score[~breaks[:-1]] |= np.uint64(1 << 63)
+    score[words.first[:-1][np.diff(words.first) > 0]] = np.uint64(2**64 - 1)
+    least = np.ones(len(score), bool)
+    for step in range(1, REACH + 1):
+        apart = text[step:] != text[:-step]
+        least[step:] &= apart | (score[step:] < score[:-step])
+        least[:-step] &= apart | (score[:-step] <= score[step:])
+    place = np.arange(len(score))
+    least &= (place - words.first[text] >= SHINGLE) & (words.first[text + 1] - place >= SHINGLE)
+    return np.unique(np.concatenate([np.flatnonzero(least), words.first]))
+
+
+def _rows(part: pa.RecordBatch, words: Words, begin: np.ndarray, end: np.ndarray, bands: pa.Array, sets: pa.Array) -> pa.RecordBatch:
+    text = words.text[begin]
+    return pa.record_batch([part["doc_id"].take(pa.array(text)), pa.array(begin - words.first[text]), pa.array(end - words.first[text]),
+                            pa.array(hash_runs(words.hashes, begin, end).astype(np.int64)), bands, sets],
+                           ["doc_id", "first_word", "end_word", "key", "bands", "shingles"])
+
+
 def _paragraphs(batches):
     for batch in batches:
         for part in slices(batch, "text"):
             words = words_of(part["text"])
             if not len(words.hashes):
                 continue
-            ends = cut(part["text"], words)
+            breaks = sentence_ends(part["text"], words)
+            ends, others = cut(breaks, words), cut_by_words(breaks, words)
             begin, end = ends[:-1], ends[1:]
-            number = np.arange(len(begin))
+            # A piece that is a paragraph is there already.
+            new = ~np.isin(others[:-1] * len(breaks) + others[1:], begin * len(breaks) + end) & (np.diff(others) >= SHINGLE)
+            if new.any():
+                yield _rows(part, words, others[:-1][new], others[1:][new], pa.nulls(int(new.sum()), pa.list_(pa.int64())), pa.nulls(int(new.sum()), pa.binary()))
             long = end - begin >= SHINGLE
-            begin, end, number = begin[long], end[long], number[long]
+            begin, end = begin[long], end[long]
             if not len(begin):
                 continue
             text, grams = words.text[begin], shingles_of(words, SHINGLE)
@@ -69,11 +107,8 @@ def _paragraphs(batches):
                      for band in range(1, BANDS + 1)]
             short = grams.hashes.astype(np.uint32)
             sets = [short[a:b].tobytes() for a, b in zip(low.tolist(), high.tolist(), strict=True)]
-            yield pa.record_batch([
-                part["doc_id"].take(pa.array(text)), pa.array(number), pa.array(begin - words.first[text]), pa.array(end - words.first[text]),
-                pa.array(hash_runs(words.hashes, begin, end).astype(np.int64)),
-                pa.ListArray.from_arrays(np.arange(0, BANDS * len(begin) + 1, BANDS, dtype=np.int32), np.column_stack(bands).astype(np.int64).ravel()),
-                pa.array(sets, pa.binary())], ["doc_id", "place", "first_word", "end_word", "key", "bands", "shingles"])
+            bands = pa.ListArray.from_arrays(np.arange(0, BANDS * len(begin) + 1, BANDS, dtype=np.int32), np.column_stack(bands).astype(np.int64).ravel())
+            yield _rows(part, words, begin, end, bands, pa.array(sets, pa.binary()))
 
 
 @F.arrow_udf(BinaryType())
@@ -82,24 +117,24 @@ def _as_set(shingles: pa.Array) -> pa.Array:
 
 
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, least_run: int = 16) -> DataFrame:
-    """One row per paragraph of ``docs`` (doc_id, text) that other documents repeat.
+    """One row per paragraph or piece of ``docs`` (doc_id, text) that other documents repeat.
 
     Gives doc_id, the words it covers (``first_word`` to ``end_word``, exclusive), its
     ``group_id``, the words of its run, and ``removed``: false in the least document of
     the group, which keeps the passage.
     """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "passages")
-    schema = "doc_id long, place long, first_word long, end_word long, key long, bands array<long>, shingles binary"
+    schema = "doc_id long, first_word long, end_word long, key long, bands array<long>, shingles binary"
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     docs.mapInArrow(_paragraphs, schema).write.option("compression", "zstd").parquet(f"{folder}/paragraphs")
     paragraphs = spark.read.parquet(f"{folder}/paragraphs")
 
     (paragraphs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *[F.min(F.col("bands")[i]).alias(f"b{i}") for i in range(BANDS)])
-     .write.option("compression", "zstd").parquet(f"{folder}/classes"))
+     .where("b0 is not null or low <> high").write.option("compression", "zstd").parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
-    members = classes.select(F.col("key").alias("node"), F.explode(F.array(*[f"b{i}" for i in range(BANDS)])).alias("band"))
+    members = classes.select(F.col("key").alias("node"), F.explode(F.array(*[f"b{i}" for i in range(BANDS)])).alias("band")).where("band is not null")
     shared = shared_bands(members, f"{folder}/bands")
-    (paragraphs.select(F.col("key").alias("node"), "shingles").join(shared.select("node").distinct(), "node")
+    (paragraphs.where("shingles is not null").select(F.col("key").alias("node"), "shingles").join(shared.select("node").distinct(), "node")
      .groupBy("node").agg(F.min("shingles").alias("shingles")).withColumn("shingles", _as_set("shingles"))
      .write.option("compression", "zstd").parquet(f"{folder}/sets"))
     groups = similar_groups(shared, spark.read.parquet(f"{folder}/sets"), threshold, folder)
@@ -112,10 +147,13 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, least_run: int =
     spread = wanted.groupBy("group_id").agg(F.min("low").alias("kept_in"), F.max("high").alias("high")).where("kept_in <> high").drop("high")
     repeated = wanted.select("key", "group_id").join(spread, "group_id")
 
-    order = Window.partitionBy("doc_id").orderBy("place")
-    found = (paragraphs.select("doc_id", "place", "first_word", "end_word", "key").join(repeated, "key")
-             .withColumn("starts", F.coalesce((F.col("place") - F.lag("place").over(order) != 1).cast("long"), F.lit(1)))
-             .withColumn("run", F.sum("starts").over(order)))
+    # Where a paragraph and a piece overlap, the words count for the one that begins first.
+    order = Window.partitionBy("doc_id").orderBy("first_word", F.desc("end_word"))
+    covered = F.coalesce(F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    found = (paragraphs.select("doc_id", "first_word", "end_word", "key").join(repeated, "key")
+             .withColumn("covered", covered).where("end_word > covered")
+             .withColumn("run", F.sum((F.col("first_word") > F.col("covered")).cast("long")).over(order))
+             .withColumn("first_word", F.greatest("first_word", "covered")))
     return (found.withColumn("run_words", F.sum(F.col("end_word") - F.col("first_word")).over(Window.partitionBy("doc_id", "run")))
             .where(F.col("run_words") >= least_run)
             .select("doc_id", "first_word", "end_word", "group_id", "run_words", (F.col("doc_id") != F.col("kept_in")).alias("removed")))
