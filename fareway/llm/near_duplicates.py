@@ -8,13 +8,9 @@ first arrivals count, a document's processes stop at a time by which all its reg
 are most likely filled, and go on only if they are not.
 
 Documents with equal words form one class at once, whatever their number. Classes that
-share a band of registers are compared with one of them, the class that shares most
-bands with others, and linked if the exact Jaccard similarity of their distinct shingles
-reaches the threshold. Classes of a band that are still apart from it are compared with
-the next such class, turn by turn, until a turn finds no more links. So each turn's work
-grows with the classes of a band and not with their pairs. Groups are the connected
-components. Two classes at the very edge of the threshold can stay apart if neither was
-compared with the other nor with a common neighbour.
+share a band of registers are linked if the exact Jaccard similarity of their distinct
+shingles reaches the threshold; ``similar`` finds all these links without comparing all
+pairs. Groups are the connected components.
 
 A document with fewer than five words has one shingle. One without words (null or empty
 text) or with a null id is a group of its own. Repeated rows get the same group.
@@ -28,9 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from fareway.llm.components import connected_components
+from fareway.llm.similar import shared_bands, similar_groups
 from fareway.llm.words import Words, mix, shingles_of, slices, words_of
 from fareway.session import scratch_path
 
@@ -107,27 +102,7 @@ def _shingle_sets(batches):
             shingles = shingles_of(words_of(part["text"]), SHINGLE)
             sets = [np.unique(shingles.hashes[a:b].astype(np.uint32)).tobytes()
                     for a, b in zip(shingles.first[:-1], shingles.first[1:], strict=True)]
-            yield pa.record_batch([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-
-@F.arrow_udf(DoubleType())
-def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Exact Jaccard similarity of two sets kept as sorted unsigned 32-bit integers."""
-    def of(a: bytes, b: bytes) -> float:
-        x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        return common / max(1, len(x) + len(y) - common)
-
-    return pa.array([of(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.float64())
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float, path: str) -> DataFrame:
-    """The pairs (a, b) of documents whose shingle sets are alike enough, written once."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    (pairs.distinct().join(left, "a").join(right, "b").where(jaccard("x", "y") >= threshold).select("a", "b")
-     .write.parquet(path))
-    return sets.sparkSession.read.parquet(path)
+            yield pa.record_batch([part["doc_id"], pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -141,29 +116,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = spark.read.parquet(f"{folder}/signatures")
     classes = signed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     members = classes.where("node is not null").select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members.join(sizes, "band").write.parquet(f"{folder}/bands")
-    shared = spark.read.parquet(f"{folder}/bands")
+    shared = shared_bands(members, f"{folder}/bands")
     # Always by a shuffle, as the texts to compare grow with the corpus.
     (docs.select(F.col("doc_id").cast("long"), "text").join(shared.select(F.col("node").alias("doc_id")).distinct().hint("merge"), "doc_id")
-     .mapInArrow(_shingle_sets, "doc_id long, shingles binary").write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
-    # The text that others were copied from shares more bands than any of its copies.
-    drawn = shared.groupBy("node").agg(F.sum("n").alias("drawn"))
-    apart, links, groups, turn = shared.join(drawn, "node").drop("n"), None, None, 0
-    while True:
-        hubs = apart.groupBy("band").agg(F.max_by("node", F.struct("drawn", "node")).alias("hub"))
-        apart.join(hubs, "band").where("node <> hub").write.parquet(f"{folder}/{turn}-pairs")
-        pairs = spark.read.parquet(f"{folder}/{turn}-pairs")
-        found = _verified(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, threshold, f"{folder}/{turn}-links")
-        if groups is not None and found.isEmpty():
-            break
-        links = links.union(found) if links else found
-        groups, turn = connected_components(links), turn + 1
-        own = groups.select("node", F.col("component").alias("own"))
-        other = groups.select(F.col("node").alias("hub"), F.col("component").alias("other"))
-        apart = (pairs.join(own, "node", "left").join(other, "hub", "left")
-                 .where(F.coalesce("own", "node") != F.coalesce("other", "hub")).select("node", "band", "drawn"))
+     .mapInArrow(_shingle_sets, "node long, shingles binary").write.parquet(f"{folder}/sets"))
+    groups = similar_groups(shared, spark.read.parquet(f"{folder}/sets"), threshold, folder)
 
     named = (classes.select("key", "node").join(groups, "node", "left")
              .select("key", F.coalesce("component", "node").alias("group_id")))
