@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm import contamination, language, near_duplicates, neighbours, packing, paragraphs, quality, secrets, token_files, warc
+from fareway.llm import contamination, language, near_duplicates, neighbours, packing, paragraphs, quality, repeated_bytes, secrets, token_files, warc
 from fareway.session import scratch_path
 from fareway.sources.tables import read_table
 
@@ -87,3 +87,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "key"))
     scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality.score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What every document keeps without the byte strings that an earlier one holds."""
+    found = repeated_bytes.without_repeated_bytes(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
