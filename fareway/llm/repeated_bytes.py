@@ -36,7 +36,7 @@ _REACH = LENGTH - GRAM + 1
 _WIDTH = 80  # of a run's text: at most LENGTH + _REACH - 1 bytes, in whole digits
 _BASE = [np.uint64(pow(0x9E3779B97F4A7C15, n, 1 << 64)) for n in range(17)]
 _BLOCK = 1 << 17
-_ZSTD = pa.Codec("zstd", 1)
+_ZSTD = pa.Codec("zstd", 5)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -94,7 +94,7 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def _parts(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The rows of each bucket."""
     order = np.argsort(bucket, kind="stable")
-    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)) if len(order) else []
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-2, append=-2)) if len(order) else []
     for low, high in zip(edges[:-1], edges[1:], strict=True):
         yield int(bucket[order[low]]), order[low:high]
 
@@ -181,7 +181,7 @@ _RUNS = "bucket long, chunk long, begin binary, windows binary, names binary, id
 
 
 def _runs(buckets: int):
-    """The runs of shared names by bucket. Those that a smaller id of the chunk holds too are settled, in bucket -1."""
+    """The runs of shared names by bucket. Those that a smaller id of the chunk holds too are settled, and go without their texts."""
     def of(batches):
         for batch in batches:
             for row in batch.to_pylist():
@@ -204,11 +204,10 @@ def _runs(buckets: int):
                 for digit in texts.view(np.uint64).T:
                     names[alone] = mix(names[alone] * np.uint64(3) + digit[alone])
                 ids = unpacked(row["ids"], np.int64)[np.searchsorted(offsets, begin, "right") - 1]
-                bucket = np.where(_least(equal_runs(texts), ids) < ids, -1, _bucket(names, buckets).astype(np.int64))
-                rows = []
-                for b, at in _parts(bucket + 1):
-                    sent = [packed(x) if b else None for x in (names[at], ids[at], texts[at])]
-                    rows.append((b - 1, row["chunk"], packed(begin[at].astype(np.uint32)), packed((end - begin)[at].astype(np.uint32)), *sent))
+                settled, bucket, rows = _least(equal_runs(texts), ids) < ids, _bucket(names, buckets).astype(np.int64), []
+                for b, at in _parts(np.where(settled, -1, bucket)):
+                    sent = [packed(x) if b >= 0 else None for x in (names[at], ids[at], texts[at])]
+                    rows.append((b if b >= 0 else row["chunk"] % buckets, row["chunk"], packed(begin[at].astype(np.uint32)), packed((end - begin)[at].astype(np.uint32)), *sent))
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int64()] * 2 + [pa.binary()] * 5, strict=True)],
                                       ["bucket", "chunk", "begin", "windows", "names", "ids", "texts"])
     return of
@@ -239,19 +238,16 @@ def removed_windows(names: np.ndarray, ids: np.ndarray, windows: np.ndarray, tex
 
 def _settle(table: pa.Table) -> pa.Table:
     """The removed windows of a bucket's runs, returned to each chunk."""
-    column = lambda name, kind: [unpacked(x.as_py(), kind) for x in table[name]]
-    begin = column("begin", np.uint32)
-    removed = removed_windows(*(np.concatenate(column(*x)) for x in (("names", np.uint64), ("ids", np.int64))),
-                              np.concatenate(column("windows", np.uint32)).astype(np.int64), np.concatenate(column("texts", np.uint8)).reshape(-1, _WIDTH))
-    parts = np.split(removed.astype(np.uint32), np.cumsum([len(x) for x in begin])[:-1])
-    return pa.table({"chunk": table["chunk"], "begin": pa.array([packed(b[r > 0]) for b, r in zip(begin, parts, strict=True)], pa.binary()),
-                     "removed": pa.array([packed(r[r > 0]) for r in parts], pa.binary())})
-
-
-def _whole_runs(batches):
-    for batch in batches:
-        bits = [packed(((1 << unpacked(x.as_py(), np.uint32).astype(np.int64)) - 1).astype(np.uint32)) for x in batch["windows"]]
-        yield pa.record_batch([batch["chunk"], batch["begin"], pa.array(bits, pa.binary())], ["chunk", "begin", "removed"])
+    windows = [unpacked(x.as_py(), np.uint32).astype(np.int64) for x in table["windows"]]
+    begin, removed = [unpacked(x.as_py(), np.uint32) for x in table["begin"]], [(1 << x) - 1 for x in windows]
+    open_ = np.flatnonzero(table["texts"].is_valid().to_numpy())
+    if len(open_):
+        column = lambda name, kind: np.concatenate([unpacked(x.as_py(), kind) for x in table[name].take(open_)])
+        found = removed_windows(column("names", np.uint64), column("ids", np.int64), np.concatenate([windows[i] for i in open_]), column("texts", np.uint8).reshape(-1, _WIDTH))
+        for i, part in zip(open_, np.split(found, np.cumsum([len(begin[i]) for i in open_])[:-1]), strict=True):
+            removed[i] = part
+    return pa.table({"chunk": table["chunk"], "begin": pa.array([packed(b[r > 0]) for b, r in zip(begin, removed, strict=True)], pa.binary()),
+                     "removed": pa.array([packed(r[r > 0].astype(np.uint32)) for r in removed], pa.binary())})
 
 
 def _kept(batches):
@@ -296,11 +292,8 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     names = chunks.select("chunk", "data", "offsets").mapInArrow(_names(buckets), "bucket long, chunk long, names binary, counts binary")
     shared = names.groupBy("bucket").applyInArrow(_shared, "chunk long, bucket long, names binary, often binary")
     held = shared.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "names", "often")).alias("shared"))
-    chunks.select("chunk", "data", "offsets", "ids").join(held, "chunk").mapInArrow(_runs(buckets), _RUNS).write.option("compression", "none").parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
-
-    settled = (runs.where("bucket >= 0").groupBy("bucket").applyInArrow(_settle, "chunk long, begin binary, removed binary")
-               .union(runs.where("bucket < 0").select("chunk", "begin", "windows").mapInArrow(_whole_runs, "chunk long, begin binary, removed binary"))
+    runs = chunks.select("chunk", "data", "offsets", "ids").join(held, "chunk").mapInArrow(_runs(buckets), _RUNS)
+    settled = (runs.groupBy("bucket").applyInArrow(_settle, "chunk long, begin binary, removed binary")
                .groupBy("chunk").agg(F.collect_list(F.struct("begin", "removed")).alias("settled")))
     return (chunks.join(settled, "chunk", "left").select("data", "ids", "offsets", "nameless", "settled")
             .mapInArrow(_kept, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))

@@ -67,8 +67,7 @@ def test_tasks_agree_on_any_cut_of_the_table(monkeypatch, often):
     shared = [r for g in grouped(names, "bucket") for r in repeated_bytes._shared(g).to_pylist()]
     joined = [c | {"shared": [s for s in shared if s["chunk"] == c["chunk"]]} for c in chunks]
     runs = one_table(repeated_bytes._runs(3)([pa.RecordBatch.from_pylist(joined)]))
-    settled = [r for g in grouped(runs.filter(pc.greater_equal(runs["bucket"], 0)), "bucket") for r in repeated_bytes._settle(g).to_pylist()]
-    settled += [r for b in repeated_bytes._whole_runs(runs.filter(pc.less(runs["bucket"], 0)).to_batches()) for r in b.to_pylist()]
+    settled = [r for g in grouped(runs, "bucket") for r in repeated_bytes._settle(g).to_pylist()]
     final = [c | {"settled": [s for s in settled if s["chunk"] == c["chunk"]]} for c in chunks]
     found = [(r["doc_id"], r["kept"]) for b in repeated_bytes._kept([pa.RecordBatch.from_pylist(final)]) for r in b.to_pylist()]
     assert sorted(found, key=repr) == sorted(((i, kept) for i, _, _, kept in plain(rows)), key=repr)
