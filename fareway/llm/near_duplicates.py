@@ -13,7 +13,8 @@ shingles reaches the threshold; ``similar`` finds all these links without compar
 pairs. Groups are the connected components.
 
 A document with fewer than five words has one shingle. One without words (null or empty
-text) or with a null id is a group of its own. Repeated rows get the same group.
+text) or with a null id is a group of its own. Repeated rows get the same group. Different
+texts under one id count as parts of one document, which links all that is like any of them.
 """
 
 from __future__ import annotations

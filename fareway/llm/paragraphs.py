@@ -82,6 +82,11 @@ def _rows(part: pa.RecordBatch, words: Words, begin: np.ndarray, end: np.ndarray
                            ["doc_id", "first_word", "end_word", "key", "bands", "shingles"])
 
 
+def _nothing(count: int) -> tuple[pa.Array, pa.Array]:
+    """No bands and no shingles, for rows that need none."""
+    return pa.nulls(count, pa.list_(pa.int64())), pa.nulls(count, pa.binary())
+
+
 def _paragraphs(batches):
     for batch in batches:
         for part in slices(batch, "text"):
@@ -94,11 +99,17 @@ def _paragraphs(batches):
             # A piece that is a paragraph is there already.
             new = ~np.isin(others[:-1] * len(breaks) + others[1:], begin * len(breaks) + end) & (np.diff(others) >= SHINGLE)
             if new.any():
-                yield _rows(part, words, others[:-1][new], others[1:][new], pa.nulls(int(new.sum()), pa.list_(pa.int64())), pa.nulls(int(new.sum()), pa.binary()))
+                yield _rows(part, words, others[:-1][new], others[1:][new], *_nothing(int(new.sum())))
             long = end - begin >= SHINGLE
             begin, end = begin[long], end[long]
             if not len(begin):
                 continue
+            # Equal paragraphs of a slice need their bands and shingles only once.
+            first = np.zeros(len(begin), bool)
+            first[np.unique(hash_runs(words.hashes, begin, end), return_index=True)[1]] = True
+            if not first.all():
+                yield _rows(part, words, begin[~first], end[~first], *_nothing(int((~first).sum())))
+            begin, end = begin[first], end[first]
             text, grams = words.text[begin], shingles_of(words, SHINGLE)
             low = grams.first[text] + begin - words.first[text]
             high = low + end - begin - SHINGLE + 1
