@@ -27,12 +27,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """``head`` and then at least ``least`` characters of the class ``run``."""
+    """``head`` and then at least ``least`` characters of the class ``run``.
+
+    With ``until`` the secret goes on to the next place of that text, also on a later line.
+    """
 
     kind: str
     head: str
     run: str
     least: int
+    until: str = ""
 
     @cached_property
     def expression(self) -> re.Pattern[bytes]:
@@ -44,11 +48,19 @@ class Rule:
 
 
 #: Assigned passwords and keys, cloud access keys, long hexadecimal runs.
-RULES = (
+BASE_RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 12),
     Rule("access", "AKIA", "[A-Z0-9]", 14),
     Rule("hex", "", "[0-9a-f]", 16),
 )
+#: Also tokens that name their provider, signed web tokens, addresses with a password, private keys.
+RULES = (
+    *BASE_RULES,
+    Rule("provider", "(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk_live_|rk_live_|npm_)", "[A-Za-z0-9_-]", 16),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ", "[A-Za-z0-9_.-]", 20),
+    Rule("url", r"://[A-Za-z0-9._%+-]*:[A-Za-z0-9._%+!$&*=~-]+@", "[A-Za-z0-9.-]", 1),
+    Rule("private", "-----BEGIN [A-Z0-9\x20]*PRIVATE KEY", "-", 5, "-----END"),
+)
 
 
 class _Nfa:
@@ -129,7 +141,8 @@ class Automaton:
         root = nfa.state()
         for i, rule in enumerate(rules):
             state = nfa.add(_parser.parse(rule.head), root)
-            for step in range(rule.least):
+            # A head is telling enough; counting every run as well would multiply the states.
+            for step in range(1 if rule.head else rule.least):
                 state = nfa.add(_parser.parse(rule.run), state)
                 step_of[state] = (i, step)
             ends[state] = 1 << i
@@ -185,6 +198,10 @@ class Automaton:
             if rules := self.matching(line):
                 found += [(at + a, at + b, i) for i, rule in enumerate(self.rules) if rules >> i & 1 for a, b in rule.spans(line)]
             at += len(line) + 1
+        for place, (a, b, i) in enumerate(found):
+            if until := self.rules[i].until:
+                end = text.find(until, b)
+                found[place] = (a, end + len(until) if end >= 0 else len(text), i)
         return [(a, b, self.rules[i].kind) for a, b, i in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
