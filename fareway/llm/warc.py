@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -62,7 +63,7 @@ def _record(captured: Column) -> Column:
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(repeated, F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", name(F.col("page_id"))),
-        line("WARC-Date", F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", uri(F.col("url"))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.coalesce(F.when(repeated, refers), F.lit("")),
@@ -78,28 +79,34 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, capture
     a lost executor leaves no half archives. It names the files ``part-*.txt.gz``,
     and each is one gzip member.
     """
-    (resolve_revisits(pages, least_bytes).select(_record(captured or F.current_timestamp()).alias("value"))
+    (resolve_revisits(pages, least_bytes).select(_record(F.current_timestamp() if captured is None else captured).alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def _parse(content: memoryview) -> Iterator[dict]:
-    """The records of one archive; a payload that does not match its digest is an error."""
-    whole, at = content.obj, 0
-    while at < len(whole):
-        end = whole.index(b"\r\n\r\n", at) + 4
-        head = dict(x.split(": ", 1) for x in whole[at:end].decode().split("\r\n")[1:] if x)
-        at = end + int(head["Content-Length"])
-        body = whole.index(b"\r\n\r\n", end) + 4
-        http = dict(x.split(": ", 1) for x in whole[end:body].decode().split("\r\n")[1:] if x)
+def _fields(archive: gzip.GzipFile) -> tuple[dict[str, str], int]:
+    """The header fields up to the next blank line, and their bytes."""
+    lines = []
+    while (line := archive.readline()) not in (b"\r\n", b""):
+        lines.append(line)
+    return dict(x.decode().rstrip("\r\n").split(": ", 1) for x in lines[1:]), sum(map(len, lines)) + 2
+
+
+def _parse(content: bytes) -> Iterator[dict]:
+    """The records of one archive, unpacked one at a time; a payload that does not match its digest is an error."""
+    archive = gzip.GzipFile(fileobj=io.BytesIO(content))
+    while archive.peek(1):
+        head, _ = _fields(archive)
+        http, size = _fields(archive)
+        payload = archive.read(int(head["Content-Length"]) - size)
+        archive.read(4)
         digest, full = head["WARC-Payload-Digest"].removeprefix("sha1:"), head["WARC-Type"] == "response"
-        if full and hashlib.sha1(content[body:at]).hexdigest() != digest:
+        if full and hashlib.sha1(payload).hexdigest() != digest:
             raise ValueError(f"damaged payload in record {head['WARC-Record-ID']}")
         page, original = (x.removeprefix("<urn:page:").rstrip(">") for x in (head["WARC-Record-ID"], head.get("WARC-Refers-To", "")))
         yield {"page_id": None if page == "unnamed" else int(page), "url": head["WARC-Target-URI"],
                "record_type": head["WARC-Type"], "payload_digest": digest,
-               "payload_bytes": at - body if full else int(http["Content-Length"]),
-               "refers_to": int(original) if original else None, "payload": whole[body:at] if full else None}
-        at += 4
+               "payload_bytes": len(payload) if full else int(http["Content-Length"]),
+               "refers_to": int(original) if original else None, "payload": payload if full else None}
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -108,7 +115,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         for batch in batches:
             for content in batch["content"]:
                 rows, held = [], 0
-                for row in _parse(memoryview(gzip.decompress(content.as_py()))):
+                for row in _parse(content.as_py()):
                     held += row["payload_bytes"]
                     rows.append(row if payloads else row | {"payload": None})
                     if len(rows) == 1000 or payloads and held > 16 << 20:
