@@ -9,7 +9,8 @@ by the item's number of words. A copy with one word in ten changed scores about
 
 Items go to the tasks in blocks of at most ``BLOCK_WORDS`` words, so a large benchmark
 takes more passes, not more memory. Items and documents without words match nothing;
-repeated items are reported each under its id.
+repeated items are reported each under its id. An item of one or two words is sought as a
+whole, so very common ones mark many documents; leave such items out of the benchmark.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.words import shingles_of, slices, words_of
+from fareway.llm.words import Words, mix, shingles_of, slices, words_of
 
 BLOCK_WORDS = 1_000_000
 GRAM, WINDOW = 3, 4
@@ -34,6 +35,26 @@ def _known(hashes: np.ndarray, sought: np.ndarray, flags: np.ndarray) -> np.ndar
     return at[sought[place] == hashes[at]]
 
 
+def _runs(words: Words, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word of every run of ``GRAM`` words, and of every shorter run whose size is in ``sizes``.
+
+    A short run has the hash that a text of only these words has.
+    """
+    found = []
+    for size in [GRAM, *sizes]:
+        runs = shingles_of(words, size)
+        hashes, text = runs.hashes, runs.text
+        if size < GRAM:
+            whole = np.diff(words.first)[text] > size
+            hashes, text, place = hashes[whole], text[whole], (np.arange(len(text)) - runs.first[text])[whole]
+            for step in range(size, GRAM):
+                hashes = mix(hashes * np.uint64(3) + np.uint64(step + 1))
+        else:
+            place = np.arange(len(text)) - runs.first[text]
+        found.append((hashes, text, place))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def _flags(sought: np.ndarray) -> np.ndarray:
     flags = np.zeros(1 << 22, bool)
     flags[sought & np.uint64(len(flags) - 1)] = True
@@ -63,6 +84,7 @@ class Items:
         self.ids, self.words = np.array(ids, np.int64), words_of(pa.array(texts, pa.string()))
         self.grams = shingles_of(self.words, GRAM)
         self.longest = int(np.diff(self.words.first).max(initial=0))
+        self.short = np.intersect1d(np.diff(self.words.first), np.arange(1, GRAM)).tolist()
         self.choose(np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
     def choose(self, grams: np.ndarray, counts: np.ndarray) -> None:
@@ -83,14 +105,14 @@ class Items:
         if not len(self.seeds):
             return [[] for _ in texts]
         words = words_of(texts)
-        grams = shingles_of(words, GRAM)
-        at = _known(grams.hashes, self.seeds, flags)
-        low, high = np.searchsorted(self.seeds, grams.hashes[at]), np.searchsorted(self.seeds, grams.hashes[at], "right")
+        hashes, owner, place = _runs(words, self.short)
+        at = _known(hashes, self.seeds, flags)
+        low, high = np.searchsorted(self.seeds, hashes[at]), np.searchsorted(self.seeds, hashes[at], "right")
         at, seed = np.repeat(at, high - low), np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-        text, item = grams.text[at], self.item[seed]
+        text, item = owner[at], self.item[seed]
         size = np.diff(self.words.first)
         slack = np.maximum(8, size // 4)
-        begin = at - grams.first[text] - self.place[seed]
+        begin = place[at] - self.place[seed]
         near = np.unique(np.column_stack([text, item, begin // slack[item]]), axis=0) if len(at) else np.zeros((0, 3), np.int64)
         for cut in np.array_split(near, max(1, -(-len(near) * (self.longest + 16) // 200_000))):
             if not len(cut):
@@ -135,9 +157,9 @@ def _count(docs: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros(len(sought), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                grams = shingles_of(words_of(part["text"]), GRAM)
-                at = _known(grams.hashes, sought, flags)
-                pairs = np.unique(np.column_stack([grams.text[at], np.searchsorted(sought, grams.hashes[at])]), axis=0)
+                hashes, text, _ = _runs(words_of(part["text"]), items.short)
+                at = _known(hashes, sought, flags)
+                pairs = np.unique(np.column_stack([text[at], np.searchsorted(sought, hashes[at])]), axis=0)
                 total += np.bincount(pairs[:, 1], minlength=len(sought))
         held = np.flatnonzero(total)
         yield pa.record_batch([sought[held].astype(np.int64), total[held]], ["gram", "n"])

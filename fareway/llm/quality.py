@@ -97,8 +97,16 @@ def train(texts: pa.Array, labels: np.ndarray, width: int = 8, epochs: int = 8,
     return Model(scores, -float(np.quantile(logits[labels == 0], 0.99) + np.quantile(logits[labels == 1], 0.01)) / 2)
 
 
+def stretches(text: str, longest: int, count: int = 20) -> Column:
+    """A text, or of one with more than ``longest`` characters ``count`` stretches that lie evenly over all of it."""
+    size = longest // count
+    apart = (F.length(text) - size) / (count - 1)
+    parts = [F.substring(F.col(text), (F.floor(apart * i) + 1).cast("int"), F.lit(size)) for i in range(count)]
+    return F.when(F.length(text) > longest, F.concat_ws(" ", *parts)).otherwise(F.col(text))
+
+
 def fit(labelled: DataFrame, most: int = 3000, longest: int = 20_000, seed: int = 7) -> Model:
-    """Train on about ``most`` rows of (key, text, quality), and at most ``longest`` characters of each.
+    """Train on about ``most`` rows of (key, text, quality), and about ``longest`` characters from all over each.
 
     Rows with a null quality are left out. A hash of the key picks the rows. With no
     labelled row every score is one half.
@@ -106,7 +114,7 @@ def fit(labelled: DataFrame, most: int = 3000, longest: int = 20_000, seed: int
     known = labelled.where(F.col("quality").isin(0, 1))
     count = known.select("key").count()
     draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.where(draw < most / max(count, 1)).select("key", F.substring("text", 1, longest).alias("text"), "quality").toArrow()
+    sample = known.where(draw < most / max(count, 1)).select("key", stretches("text", longest).alias("text"), "quality").toArrow()
     sample = sample.sort_by("key").combine_chunks()
     if not len(sample):
         return Model(np.zeros(BUCKETS, np.float32), 0.0)
