@@ -142,6 +142,20 @@ def fit(labelled: DataFrame, per_language: int = 3000, filters: int = 8, epochs:
     return network
 
 
+def least_score(network: ByteNetwork, labelled: DataFrame, most: int = 2000, seed: int = 11) -> float:
+    """A score that texts of the learned languages reach, from about ``most`` labelled texts.
+
+    It lies midway between that of a guess and that which all but one in a thousand of them
+    reach; 0 without a language or a labelled text.
+    """
+    known = labelled.where(F.col("lang").isin(network.languages)) if network.languages else labelled.limit(0)
+    count = known.count()
+    draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    found = known.where(draw < most / max(count, 1)).select(detect(network, "text").alias("found")).where(F.col("found.lang") != UNKNOWN)
+    usual = found.agg(F.percentile("found.score", 0.001)).first()[0]
+    return 0.0 if usual is None else (usual + 1 / len(network.languages)) / 2
+
+
 def detect(network: ByteNetwork, text: Column | str) -> Column:
     """The predicted language of a text column as (lang, score)."""
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])

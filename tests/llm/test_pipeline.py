@@ -27,3 +27,8 @@ def test_one_row_of_each_group_stays_also_with_repeated_and_null_ids(spark, root
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, root_tiny).collect()
     assert sorted((r.text, r.doc_id) for r in kept if r.text != two) == [(three, 3), (one, 7)]
     assert [r.doc_id for r in kept if r.text == two] == [None]
+
+
+def test_documents_stay_when_none_has_a_language_label(spark, root_tiny):
+    docs = spark.createDataFrame([(1, "one two", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, root_tiny).collect()] == [1]

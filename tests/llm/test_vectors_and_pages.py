@@ -56,3 +56,14 @@ def test_archives_give_back_pages_and_store_copies_once(spark, workdir, least_by
 def test_archives_of_an_empty_table(spark, workdir):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{workdir}/none")
     assert warc.read_archives(spark, f"{workdir}/none").count() == 0
+
+
+def test_archive_dates_are_in_utc(spark, workdir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        pages = spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string")
+        warc.write_archives(pages, f"{workdir}/dated", captured=F.lit("2024-01-05T12:00:00Z").cast("timestamp"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert "WARC-Date: 2024-01-05T12:00:00Z" in spark.read.option("lineSep", "\n").text(f"{workdir}/dated").toPandas().value.str.strip().tolist()
