@@ -14,21 +14,26 @@ from fareway.llm import contamination, language, near_duplicates, packing, secre
 from fareway.session import scratch_path
 from fareway.sources.tables import read_table
 
-#: Texts below this probability of their likeliest language are in none that was learned.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter or without a recognisable language."""
-    network = language.fit(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
+    """Drop documents without a letter, null and empty ones included, and those in no language that was learned.
+
+    Languages are learned from the labelled documents; without any, all documents with a letter stay.
+    """
+    labelled = docs.select(F.col("doc_id").alias("key"), "text", "lang")
+    network = language.fit(labelled)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = language.least_score(network, labelled)
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.detect(network, "text").alias("found"))
-    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
+    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= least)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of every group of near-duplicates, that with the least id.
 
-    Rows are told apart by a number of their own, as ids can be null or repeated.
+    Rows are told apart by a number of their own, as ids can be null or repeated. Rows with a
+    null or empty text all stay.
     """
     path = f"{scratch_path(spark, 'numbered')}/docs"
     docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
@@ -40,19 +45,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also an edited one."""
+    """Drop documents that hold a benchmark item, also an edited one. Null and empty texts hold none."""
     leaks = contamination.leaks_in(docs, read_table(spark, root, "benchmark"))
     return docs.where(F.size(leaks) == 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace secrets in the texts by their kinds."""
+    """Replace secrets in the texts by their kinds. Null and empty texts stay as they are."""
     clean = docs.withColumn("text", secrets.redacted("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack all documents into full sequences with every source's share."""
+    """Pack all documents into full sequences with every source's share; a null or empty text is its end token."""
     return packing.pack(docs)
 
 
