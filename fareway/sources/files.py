@@ -163,12 +163,3 @@ def quarantine(text: DataFrame, types: dict[str, str], quarantine_path: str) ->
     typed.rejected.write.mode("overwrite").parquet(quarantine_path)
     rejected = text.sparkSession.read.parquet(quarantine_path).count()
     return typed.accepted, rejected
-
-
-# --- monthly files -----------------------------------------------------------
-
-@dataclass
-class FilesRead:
-    rows: DataFrame | None
-    present: list[str]
-    missing: list[str]

@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fareway.functions.formatting import file_month, file_year
 from fareway.operators.quality import all_positive, not_accepted
-from fareway.plans.monthly import GREEN, Feed, clean_trips
+from fareway.plans.monthly import GREEN, Feed, kept_trips
 from fareway.sources import files
 
 BATCH_COL = "batch_id"
@@ -166,7 +166,7 @@ def clean_batch(batch: DataFrame, pickup: str,
         keep = keep & F.col("source_file").isNotNull()
     good = batch.where(keep) if bad else batch
     feed = GREEN if pickup == GREEN.pickup else Feed("trips", pickup, pickup)
-    cleaned = clean_trips(good, feed).withColumns({"year": file_year("source_file"),
+    cleaned = kept_trips(good, feed).withColumns({"year": file_year("source_file"),
                                                    "month": file_month("source_file")})
     return cleaned, refused
 
@@ -176,7 +176,7 @@ def loaded_schema(spark: SparkSession, schema: StructType,
     """Columns an incremental load writes for input files of ``schema``; runs no job."""
     feed = GREEN if pickup == GREEN.pickup else Feed("trips", pickup, pickup)
     empty = spark.createDataFrame([], schema)
-    return clean_trips(empty, feed).withColumns({"year": file_year("source_file"),
+    return kept_trips(empty, feed).withColumns({"year": file_year("source_file"),
                                                  "month": file_month("source_file")}).schema
 
 
