@@ -151,8 +151,9 @@ def least_score(network: ByteNetwork, labelled: DataFrame, most: int = 2000, see
     known = labelled.where(F.col("lang").isin(network.languages)) if network.languages else labelled.limit(0)
     count = known.count()
     draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    found = known.where(draw < most / max(count, 1)).select(detect(network, "text").alias("found")).where(F.col("found.lang") != UNKNOWN)
-    usual = found.agg(F.percentile("found.score", 0.001)).first()[0]
+    found = known.where(draw < most / max(count, 1)).select(detect(network, "text").alias("found"))
+    # Without a filter, which would score every text a second time.
+    usual = found.agg(F.percentile(F.when(F.col("found.lang") != UNKNOWN, F.col("found.score")), 0.001)).first()[0]
     return 0.0 if usual is None else (usual + 1 / len(network.languages)) / 2
 
 
