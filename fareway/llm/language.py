@@ -30,13 +30,17 @@ UNKNOWN = "und"
 
 @dataclass
 class ByteNetwork:
-    """Filter tables by width (offset, byte, filter), their biases, and the softmax layer."""
+    """Filter tables by width (offset, byte, filter), their biases, and the softmax layer.
+
+    ``least`` is a score that texts of the learned languages reach, known if some were held out.
+    """
 
     languages: list[str]
     tables: list[np.ndarray]
     biases: list[np.ndarray]
     weights: np.ndarray
     offsets: np.ndarray
+    least: float = 0.0
 
     @classmethod
     def fresh(cls, languages: list[str], filters: int, rng: np.random.Generator) -> ByteNetwork:
@@ -112,13 +116,15 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit(labelled: DataFrame, per_language: int = 3000, filters: int = 8, epochs: int = 6, seed: int = 7) -> ByteNetwork:
+def fit(labelled: DataFrame, per_language: int = 3000, filters: int = 8, epochs: int = 6, seed: int = 7, held_out: float = 0.0) -> ByteNetwork:
     """Train on about ``per_language`` texts of each value of ``lang``, one window of each.
 
     ``labelled`` holds text, lang and a key; rows with a null text or lang are left
     out. Which texts are taken, and which window of them, follows from a hash of the
     key and the text, so no task has to gather or sort them, and at most about
-    ``per_language`` windows of each language reach the driver.
+    ``per_language`` windows of each language reach the driver. A part ``held_out`` of them is not
+    learned from but sets ``least``: midway between the score of a guess and that which all but one
+    in a thousand of them reach.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -137,26 +143,17 @@ def fit(labelled: DataFrame, per_language: int = 3000, filters: int = 8, epochs:
     for row, (_, text) in zip(windows, rows, strict=True):
         cut = text.encode()[:WINDOW]
         row[:len(cut)] = np.frombuffer(cut, np.uint8)
-    if rows:
-        network.train(windows, np.array([languages.index(lang) for lang, _ in rows]), epochs, rng)
+    labels = np.array([languages.index(lang) for lang, _ in rows], np.int64)
+    if held_out:
+        apart = rng.random(len(rows)) < held_out
+        unseen, windows, labels = windows[apart], windows[~apart], labels[~apart]
+    if len(windows):
+        network.train(windows, labels, epochs, rng)
+    if held_out and len(unseen):
+        network.least = float(np.quantile(network.probabilities(unseen).max(1), 0.001) + 1 / len(languages)) / 2
     return network
 
 
-def least_score(network: ByteNetwork, labelled: DataFrame, most: int = 2000, seed: int = 11) -> float:
-    """A score that texts of the learned languages reach, from about ``most`` labelled texts.
-
-    It lies midway between that of a guess and that which all but one in a thousand of them
-    reach; 0 without a language or a labelled text.
-    """
-    known = labelled.where(F.col("lang").isin(network.languages)) if network.languages else labelled.limit(0)
-    count = known.count()
-    draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    found = known.where(draw < most / max(count, 1)).select(detect(network, "text").alias("found"))
-    # Without a filter, which would score every text a second time.
-    usual = found.agg(F.percentile(F.when(F.col("found.lang") != UNKNOWN, F.col("found.score")), 0.001)).first()[0]
-    return 0.0 if usual is None else (usual + 1 / len(network.languages)) / 2
-
-
 def detect(network: ByteNetwork, text: Column | str) -> Column:
     """The predicted language of a text column as (lang, score)."""
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
