@@ -20,13 +20,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
     Languages are learned from the labelled documents; without any, all documents with a letter stay.
     """
-    labelled = docs.select(F.col("doc_id").alias("key"), "text", "lang")
-    network = language.fit(labelled)
+    network = language.fit(docs.select(F.col("doc_id").alias("key"), "text", "lang"), held_out=0.1)
     if not network.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    least = language.least_score(network, labelled)
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.detect(network, "text").alias("found"))
-    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= least)).select("doc.*")
+    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= network.least)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
