@@ -50,9 +50,10 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the secrets in every document; the checksum covers the basic kinds only."""
     found = read_table(spark, root, "documents").select("doc_id", secrets.secrets_in("text").alias("found"))
     base = [rule.kind for rule in secrets.BASE_RULES]
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    of = lambda kinds: F.filter("found", lambda s: s["kind"].isin(kinds))
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in base]
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    return found.select("doc_id", *counts, F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), listed("found").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(of(base)), 256).alias("base_sha256"), listed("found").alias("spans"))
 
 
 def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
