@@ -11,8 +11,9 @@ Vectors get one more component that makes all equally long, which turns the larg
 inner product into the smallest distance. Blocks of vectors meet blocks of queries, so a
 task's memory has a bound whatever the table's size; only the nearest of each block are
 gathered. Vectors that are null, zero, or hold null or non-finite components take no part,
-nor do vectors whose length is not the most common one. Ties go to the smaller id, and a
-repeated id is reported as often as it occurs. An empty table has no neighbours.
+nor do vectors whose length is not the most common one. Ties go to the smaller id. A
+repeated id is reported as often as it occurs, but asked for once, with its least vector.
+An empty table has no neighbours.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS, THRESHOLD, SHARE = 80, 0.55, 0.25
+PROJECTIONS, THRESHOLD, SHARE = 80, 0.9, 0.08
 BLOCK, QUERY_BLOCK = 16384, 4096
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -92,7 +93,7 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest of ``vectors`` (vec_id, embedding) to each row that ``is_query`` picks."""
     known = usable(vectors).where("vec_id is not null")
-    queries = known.where(is_query)
+    queries = known.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     total, asked = known.count(), queries.count()
     blocks, asking = -(-total // BLOCK) or 1, -(-asked // QUERY_BLOCK) or 1
     place = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count).cast("long"))

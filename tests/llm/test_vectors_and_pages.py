@@ -35,6 +35,12 @@ def test_neighbours_of_few_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_repeated_id_is_asked_for_once(spark):
+    vectors = spark.createDataFrame([(i % 30, [float(i % 30), 1.0]) for i in range(60)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 3, k=4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 29), (2, 29), (3, 28), (4, 28)]
+
+
 @pytest.mark.parametrize("least_bytes", [1000, 10])
 def test_archives_give_back_pages_and_store_copies_once(spark, workdir, least_bytes):
     copy, other = "é<p>\r\n\r\nWARC/1.1\r\n" * 60, "x" * 999
