@@ -2,9 +2,9 @@
 
 Documents are written in ascending order of ``doc_id``, in shards of about
 ``SHARD_TOKENS`` ids, each a row of a Parquet folder. Within a shard, frequent pairs of
-neighbouring ids are replaced by new symbols again and again (Re-Pair). A round
+neighbouring ids are replaced by new symbols until none is left (Re-Pair). A round
 replaces many pairs at once: no symbol is first in one pair and second in another, so
-no two occurrences overlap. A shard holds its pairs, how many ids each stands for, and
+occurrences of different pairs do not overlap. A shard holds its pairs, how many ids each stands for, and
 the remaining symbols, so any range of ids is decoded from the symbols that cover it.
 
 A null or empty text is the end id alone. Rows with a null or repeated ``doc_id`` are
@@ -24,56 +24,60 @@ from fareway.operators.ordering import running_total
 from fareway.session import scratch_path
 
 SHARD_TOKENS = 1 << 20
-ROUNDS, PAIRS = 8, 2000
 _SHARD = "shard long, tokens long, doc_ids array<long>, ends array<long>, first_symbol long, pairs binary, lengths binary, symbols binary"
 
 
 def compress(ids: np.ndarray, first_symbol: int, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Replace pairs that occur ``least`` times or more; the symbols left and the pairs made.
+    """Replace pairs until none occurs ``least`` times; the symbols left and the pairs made.
 
     The pair at position i is symbol ``first_symbol + i``.
     """
-    symbols, made = ids.astype(np.uint32), []
-    for _ in range(ROUNDS):
-        base = first_symbol + sum(map(len, made))
-        if len(symbols) < 2:
-            break
-        wide = np.uint64 if base > 1 << 16 else np.uint32
-        joined = symbols[:-1].astype(wide) * wide(base) + symbols[1:] if base < 1 << 16 else symbols[:-1].astype(wide) << wide(32) | symbols[1:]
-        split = (lambda k: (k // wide(base), k % wide(base))) if base < 1 << 16 else (lambda k: (k >> wide(32), k & wide(0xFFFFFFFF)))
-        joined.sort()
-        edge = np.flatnonzero(np.append(True, joined[1:] != joined[:-1]))
-        counts = np.diff(np.append(edge, len(joined)))
-        often = np.flatnonzero(counts >= least)
-        often = often[np.argsort(-counts[often], kind="stable")][:4 * PAIRS]
-        left, right = split(joined[edge[often]])
-        role, chosen = {}, []
-        for i, (a, b) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
-            if a != b and role.get(a, 0) == 0 and role.get(b, 1) == 1:
-                role[a], role[b] = 0, 1
-                chosen.append(i)
-                if len(chosen) == PAIRS:
-                    break
-        if not chosen:
-            break
-        pairs = np.column_stack([left[chosen], right[chosen]]).astype(np.uint32)
+    symbols, made, base = ids.astype(np.uint32), [], first_symbol
+    while len(symbols) > 1 and len(pairs := _frequent_pairs(symbols, least)):
         symbols = _replace(symbols, pairs, base)
         made.append(pairs)
+        base += len(pairs)
     return symbols, np.concatenate(made) if made else np.zeros((0, 2), np.uint32)
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.uint64) << np.uint64(32) | right
+
+
+def _frequent_pairs(symbols: np.ndarray, least: int) -> np.ndarray:
+    """Pairs that occur ``least`` times or more, the most frequent first, without those that could overlap an earlier one."""
+    joined = np.sort(_joined(symbols[:-1], symbols[1:]))
+    edge = np.flatnonzero(np.append(True, joined[1:] != joined[:-1]))
+    counts = np.diff(np.append(edge, len(joined)))
+    often = np.flatnonzero(counts >= least)
+    pairs = joined[edge[often[np.argsort(-counts[often], kind="stable")]]]
+    pairs = np.column_stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
+    role, chosen = {}, []
+    for i, (a, b) in enumerate(pairs.tolist()):
+        if a == b and a not in role:
+            role[a] = "both"
+            chosen.append(i)
+        elif a != b and role.get(a, "first") == "first" and role.get(b, "second") == "second":
+            role[a], role[b] = "first", "second"
+            chosen.append(i)
+    return pairs[chosen]
+
+
 def _replace(symbols: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
-    number = np.zeros((2, base), np.int32)
-    for side in (0, 1):
-        held = np.unique(pairs[:, side])
-        number[side, held] = np.arange(1, len(held) + 1)
-    width = int(number[1].max()) + 1
-    table = np.zeros((int(number[0].max()) + 1) * width, np.uint32)
-    table[number[0, pairs[:, 0]] * width + number[1, pairs[:, 1]]] = np.arange(base, base + len(pairs))
-    places = symbols.astype(np.intp)  # converted once for all look-ups
-    at = np.flatnonzero((number[0] > 0)[places[:-1]] & (number[1] > 0)[places[1:]])
-    new = table[number[0, places[at]] * width + number[1, places[at + 1]]]
-    at, new = at[new > 0], new[new > 0]
+    """The symbols with every pair as one symbol, numbered from ``base``; a run of equal symbols is paired from its start."""
+    begins, ends = np.zeros((2, base), bool)
+    begins[pairs[:, 0]] = ends[pairs[:, 1]] = True
+    at = np.flatnonzero(begins[symbols[:-1]] & ends[symbols[1:]])
+    keys = _joined(pairs[:, 0], pairs[:, 1])
+    order = np.argsort(keys)
+    sought = _joined(symbols[at], symbols[at + 1])
+    place = np.minimum(np.searchsorted(keys, sought, sorter=order), len(keys) - 1)
+    known = keys[order[place]] == sought
+    at, new = at[known], order[place[known]] + base
+    equal = symbols[at] == symbols[at + 1]
+    run = np.flatnonzero(np.append(True, (np.diff(at) > 1) | ~equal[1:] | ~equal[:-1])[:len(at)])
+    free = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
+    at, new = at[free], new[free]
     symbols[at] = new
     keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
