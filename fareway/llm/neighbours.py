@@ -63,16 +63,37 @@ class Index:
             width = width * 1.15 or 0.75 * self.unit
 
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """For each query the vectors that collide often enough, at least ``wanted`` if there are as many."""
-        wider, reached = self.windows(queries), []
+        """For each query the vectors that collide often enough in the narrowest windows that give ``wanted``, or all there are.
+
+        Most queries need windows of about the same width. So each starts from the width
+        of the one before, where fewer vectors are outside the windows than inside, and
+        then widens or narrows them.
+        """
+        wanted, allowed = min(wanted, len(self.ids)), PROJECTIONS - THRESHOLD * PROJECTIONS
+        wider, reached, level = self.windows(queries), [], 1
+
+        def count(q: int, outer: int | None, inner: int) -> np.ndarray:
+            """In how many arrays each vector is inside the outer windows, or anywhere, but outside the inner ones."""
+            while len(reached) <= max(inner, outer or 0):
+                reached.append(next(wider))
+            low, high = (x[q].tolist() for x in reached[inner])
+            first, last = ([0] * PROJECTIONS, [len(self.ids)] * PROJECTIONS) if outer is None else (x[q].tolist() for x in reached[outer])
+            parts = [part for o, a, b, c, d in zip(self.order, first, low, high, last, strict=True) for part in (o[a:b], o[c:d])]
+            return np.bincount(np.concatenate(parts), minlength=len(self.ids))
+
         for q in range(len(queries)):
-            counts, found, level = np.zeros(len(self.ids), np.int64), (), 0
-            while len(found) < min(wanted, len(self.ids)):
-                while len(reached) < level + 2:
-                    reached.append(next(wider))
-                edges = zip(self.order, *(x[q].tolist() for x in (reached[level + 1][0], reached[level][0], reached[level][1], reached[level + 1][1])), strict=True)
-                counts += np.bincount(np.concatenate([part for o, a, b, c, d in edges for part in (o[a:b], o[c:d])]), minlength=len(counts))
-                found, level = np.flatnonzero(counts >= THRESHOLD * PROJECTIONS), level + 1
+            misses = count(q, None, level)
+            found = np.flatnonzero(misses <= allowed)
+            widen = len(found) < wanted
+            while len(found) < wanted:
+                misses -= count(q, level + 1, level)
+                found, level = np.flatnonzero(misses <= allowed), level + 1
+            while not widen and level > 1:
+                misses += count(q, level, level - 1)
+                fewer = np.flatnonzero(misses <= allowed)
+                if len(fewer) < wanted:
+                    break
+                found, level = fewer, level - 1
             yield found
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
