@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS, THRESHOLD, SHARE = 80, 0.9, 0.08
+PROJECTIONS, THRESHOLD, SHARE = 160, 0.9, 0.03
 BLOCK, QUERY_BLOCK = 16384, 4096
 _FOUND = "query_id long, vec_id long, score double"
 
