@@ -212,7 +212,8 @@ def incremental_ingest(spark: SparkSession, source: str, schema: StructType, tar
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned, refused = clean_batch(batch, pickup)
-        (cleaned.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
+        # A task sorts its rows by folder before it writes them, so a large month is dealt to several tasks.
+        (cleaned.hint("rebalance", "year", "month").withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", BATCH_COL).parquet(target))
         rows = [(batch_id, f) for f in refused]
         (spark.createDataFrame(rows, "batch_id long, source_file string").write.mode("overwrite")

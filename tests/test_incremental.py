@@ -62,3 +62,23 @@ def test_rows_without_a_file_name_are_checked_as_their_own_group(spark, root_tin
     expected = (green.where((F.col("source_file") == second) & (F.col("passenger_count") > 0)
                             & (F.col("trip_distance") > 0)).count())
     assert cleaned.count() == expected
+
+
+def test_a_month_is_written_by_as_many_tasks_as_its_size_needs(spark, root_tiny, workdir):
+    green = tables.green_trips(spark, root_tiny)
+    month = green.where(F.col("source_file") == "green_tripdata_2022-03.parquet")
+    month.repartition(8).write.parquet(f"{workdir}/landing")
+
+    def files_written(name: str) -> int:
+        target = f"{workdir}/{name}"
+        ingest.incremental_ingest(spark, f"{workdir}/landing", green.schema, f"{target}/t", f"{target}/c", f"{target}/r")
+        return spark.read.parquet(f"{target}/t").select(F.input_file_name()).distinct().count()
+
+    assert files_written("small") == 1
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2KB")  # makes the month a large one
+    try:
+        assert files_written("large") > 1
+    finally:
+        spark.conf.set(size, before)
