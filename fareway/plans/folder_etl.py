@@ -16,7 +16,7 @@ from fareway.functions.names import lower_name
 from fareway.functions.timestamps import duration_minutes
 from fareway.operators.quality import not_accepted
 from fareway.plans.monthly import ACCEPTED_VENDORS, ALL_MONTHS, GREEN, Feed, kept_trips, month_list
-from fareway.session import path_exists, scratch_path, task_count
+from fareway.session import path_exists, run_together, scratch_path, task_count
 from fareway.sources import files
 
 Step = Callable[[DataFrame], DataFrame]
@@ -38,39 +38,39 @@ def folder_etl(spark: SparkSession, folder: str, schema: StructType, destination
     malformed or a kept row's vendor is not accepted, and else ``written``, replacing an earlier
     run's. ``steps`` are applied in order to each month's cleaned rows. Empty text is NULL.
 
-    A gzip file can only be unpacked by one task, so it is read once: its cleaned rows go to a
-    staging folder, with the bad vendors counted in the same pass. Steps and publishing run on
-    the staged rows in parallel, and a month that fails leaves nothing at the destination. A
-    step that fails stops the run, as it would fail for every month.
+    A gzip file can only be unpacked by one task, so all months are read side by side, each once:
+    its cleaned rows go to a staging folder, with the bad vendors counted in the same pass. Steps
+    and publishing run on the staged rows in parallel, month by month, and a month that fails
+    leaves nothing at the destination. A step that fails stops the run, as it would fail for every month.
     """
-    status, paths, stage = {}, [], scratch_path(spark, "folder-etl")
+    paths, stage, wanted = [], scratch_path(spark, "folder-etl"), month_list(months)
     texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
-    for month in month_list(months):
+
+    def staged(month: int) -> str:
         source = f"{folder.rstrip('/')}/{monthly_file_name(feed.color, year, month, 'csv.gz')}"
         if not path_exists(spark, source):
-            status[month] = "missing"
-            continue
+            return "missing"
         trips = files.read_csv_with_schema(spark, source, schema).withColumns({c: F.nullif(c, F.lit("")) for c in texts})
         seen = Observation()
         kept = kept_trips(trips, feed)
         bad = F.count_if(not_accepted(lower_name("VendorID"), ACCEPTED_VENDORS)).alias("bad")
         try:
-            # As many tasks as the session shuffles with can go on with the rows.
-            kept.observe(seen, bad).repartition(task_count(kept)).write.parquet(f"{stage}/{month}")
+            # As many tasks as the session shuffles with can go on with the rows. Dealing them by their
+            # values spares the reading task the sort that an even deal needs.
+            kept.observe(seen, bad).repartition(task_count(kept), *kept.columns).write.parquet(f"{stage}/{month}")
         except (PySparkException, Py4JJavaError) as error:
             if not _is_about_the_file(error):
                 raise
-            status[month] = "invalid"
-            continue
-        if seen.get["bad"]:
-            status[month] = "invalid"
-            continue
+            return "invalid"
+        return "invalid" if seen.get["bad"] else "written"
+
+    status = dict(zip(wanted, run_together(spark, staged, wanted), strict=True))
+    for month in [m for m in wanted if status[m] == "written"]:
         rows = spark.read.parquet(f"{stage}/{month}")
         for step in steps:
             rows = step(rows)
         paths.append(f"{destination.rstrip('/')}/year={year}/month={month}")
         files.write_parquet(rows, paths[-1], "gzip", "overwrite")
-        status[month] = "written"
     return FolderRun(spark.read.option("basePath", destination).parquet(*paths) if paths else None, status)
 
 

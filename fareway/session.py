@@ -11,7 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -91,6 +94,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def run_together[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 16) -> list[R]:
+    """``job`` of every item, in the items' order, with up to ``at_once`` under way.
+
+    For Spark jobs of few tasks each, such as those that read one gzip file, which leave most
+    of a cluster idle one after another. If any fails, its error is raised after the others end.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return [started.result() for started in [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]]
+
+
 def task_count(df: DataFrame) -> int:
     """Tasks to spread ``df`` over when it is range-partitioned for a sort or a layout.
 

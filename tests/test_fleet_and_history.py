@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +68,17 @@ def test_folder_etl_reports_missing_and_invalid_months_and_applies_steps(spark,
     assert run.status == {1: "written", 2: "invalid", 3: "missing"}
     assert run.rows.count() == green.where("lpep_dropoff_datetime > lpep_pickup_datetime").count() > 0
     assert run.rows.columns[-3:] == ["trip_minutes", "year", "month"]
+
+
+def test_folder_etl_reads_all_months_side_by_side(spark, root_tiny, workdir, monkeypatch):
+    green = tables.green_trips(spark, root_tiny).drop("source_file")
+    for month in (1, 2, 3):
+        files.write_csv(green.limit(5), f"{workdir}/in/green_tripdata_2022-{month:02d}.csv.gz")
+    read, all_reading = files.read_csv_with_schema, threading.Barrier(3, timeout=60)
+
+    def read_with_others(*args):
+        all_reading.wait()  # fails unless the three months are read at the same time
+        return read(*args)
+
+    monkeypatch.setattr(files, "read_csv_with_schema", read_with_others)
+    assert folder_etl(spark, f"{workdir}/in", green.schema, f"{workdir}/out", 2022, (3, 1, 2)).status == {3: "written", 1: "written", 2: "written"}
