@@ -24,6 +24,7 @@ from fareway.operators.ordering import running_total
 from fareway.session import scratch_path
 
 SHARD_TOKENS = 1 << 20
+_SLOT_BITS = 18
 _SHARD = "shard long, tokens long, doc_ids array<long>, ends array<long>, first_symbol long, pairs binary, lengths binary, symbols binary"
 
 
@@ -33,8 +34,19 @@ def compress(ids: np.ndarray, first_symbol: int, least: int = 8) -> tuple[np.nda
     The pair at position i is symbol ``first_symbol + i``.
     """
     symbols, made, base = ids.astype(np.uint32), [], first_symbol
-    while len(symbols) > 1 and len(pairs := _frequent_pairs(symbols, least)):
-        symbols = _replace(symbols, pairs, base)
+    # Pairs of old symbols only get rarer. So a round looks at the places of pairs that were frequent, or are new.
+    places = np.arange(len(symbols) - 1)
+    while len(places):
+        joined = _joined(symbols[places], symbols[places + 1])
+        often = _frequent(joined, least)
+        if not len(often):
+            break
+        which = _numbers(joined, often)
+        left = np.flatnonzero(which >= 0)
+        pairs, chosen = _apart(often)
+        number = np.full(len(often), -1)
+        number[chosen] = np.arange(len(chosen))
+        symbols, places = _replace(symbols, places[left], number[which[left]], pairs, base)
         made.append(pairs)
         base += len(pairs)
     return symbols, np.concatenate(made) if made else np.zeros((0, 2), np.uint32)
@@ -44,44 +56,65 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.uint64) << np.uint64(32) | right
 
 
-def _frequent_pairs(symbols: np.ndarray, least: int) -> np.ndarray:
-    """Pairs that occur ``least`` times or more, the most frequent first, without those that could overlap an earlier one."""
-    joined = np.sort(_joined(symbols[:-1], symbols[1:]))
+def _numbers(joined: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each pair among the ``known`` ones, or -1."""
+    slot = lambda x: x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)
+    table = np.full(1 << _SLOT_BITS, -1, np.int32)
+    table[slot(known)] = np.arange(len(known))
+    found = table[slot(joined)]
+    other = np.flatnonzero(found >= 0)
+    other = other[known[found[other]] != joined[other]]  # shares its slot with a known pair, and may be one too
+    order = np.argsort(known)
+    place = order[np.minimum(np.searchsorted(known, joined[other], sorter=order), len(known) - 1)]
+    found[other] = np.where(known[place] == joined[other], place, -1)
+    return found
+
+
+def _frequent(joined: np.ndarray, least: int) -> np.ndarray:
+    """Pairs that occur ``least`` times or more, the most frequent first."""
+    joined = np.sort(joined)
     edge = np.flatnonzero(np.append(True, joined[1:] != joined[:-1]))
     counts = np.diff(np.append(edge, len(joined)))
     often = np.flatnonzero(counts >= least)
-    pairs = joined[edge[often[np.argsort(-counts[often], kind="stable")]]]
-    pairs = np.column_stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
-    role, chosen = {}, []
+    return joined[edge[often[np.argsort(-counts[often], kind="stable")]]]
+
+
+def _apart(joined: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The pairs without those that could overlap an earlier one, and their places in ``joined``."""
+    pairs = np.column_stack([joined >> np.uint64(32), joined & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
+    role, chosen = bytearray(int(pairs.max()) + 1), []  # 1: first in a pair, 2: second, 3: both
     for i, (a, b) in enumerate(pairs.tolist()):
-        if a == b and a not in role:
-            role[a] = "both"
-            chosen.append(i)
-        elif a != b and role.get(a, "first") == "first" and role.get(b, "second") == "second":
-            role[a], role[b] = "first", "second"
+        if a == b:
+            if not role[a]:
+                role[a] = 3
+                chosen.append(i)
+        elif role[a] < 2 and not role[b] & 1:
+            role[a], role[b] = 1, 2
             chosen.append(i)
-    return pairs[chosen]
-
-
-def _replace(symbols: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
-    """The symbols with every pair as one symbol, numbered from ``base``; a run of equal symbols is paired from its start."""
-    begins, ends = np.zeros((2, base), bool)
-    begins[pairs[:, 0]] = ends[pairs[:, 1]] = True
-    at = np.flatnonzero(begins[symbols[:-1]] & ends[symbols[1:]])
-    keys = _joined(pairs[:, 0], pairs[:, 1])
-    order = np.argsort(keys)
-    sought = _joined(symbols[at], symbols[at + 1])
-    place = np.minimum(np.searchsorted(keys, sought, sorter=order), len(keys) - 1)
-    known = keys[order[place]] == sought
-    at, new = at[known], order[place[known]] + base
-    equal = symbols[at] == symbols[at + 1]
-    run = np.flatnonzero(np.append(True, (np.diff(at) > 1) | ~equal[1:] | ~equal[:-1])[:len(at)])
-    free = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
-    at, new = at[free], new[free]
+    return pairs[chosen], chosen
+
+
+def _replace(symbols: np.ndarray, places: np.ndarray, number: np.ndarray, pairs: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols with every pair as one symbol, numbered from ``base``; a run of equal symbols is paired from its start.
+
+    ``number`` says which of the pairs begins at each of ``places``, or -1. The places left are returned,
+    with those beside new symbols.
+    """
+    begins = np.flatnonzero(number >= 0)
+    at, number = places[begins], number[begins]
+    twice = np.flatnonzero((pairs[:, 0] == pairs[:, 1])[number])
+    run = np.flatnonzero(np.diff(at[twice], prepend=-2) > 1)
+    free = np.ones(len(at), bool)
+    free[twice] = (np.arange(len(twice)) - np.repeat(run, np.diff(np.append(run, len(twice))))) % 2 == 0
+    at, new = at[free], number[free] + base
     symbols[at] = new
     keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
-    return symbols[keep]
+    look = np.zeros(len(symbols), bool)
+    look[places] = True
+    symbols, look = symbols[keep], look[keep]
+    fresh = symbols >= base
+    return symbols, np.flatnonzero((look | fresh)[:-1] | fresh[1:])
 
 
 def expansion_lengths(pairs: np.ndarray, first_symbol: int) -> np.ndarray:
